@@ -88,8 +88,10 @@ def sampled_monthly_totals(rows: DataFrame, calendar: DataFrame, fraction: float
     months whose rows were all skipped still appear, with an estimate of 0.
     """
     months = F.broadcast(calendar.select("year", "month_name", "month_id"))
-    kept = (F.rand(seed) if seed is not None else F.rand()) < F.lit(fraction)
+    draw = F.rand(seed) if seed is not None else F.rand()
+    kept = F.col("_kept")
     return (rows.join(months, ["year", "month_name"])
+            .withColumn("_kept", draw < F.lit(fraction))
             .groupBy("month_id")
             .agg((F.coalesce(F.sum(F.when(kept, missing_as_null("sales"))), F.lit(0.0))
                   / F.lit(fraction)).alias("sales_est"),

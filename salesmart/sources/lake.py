@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Names ending in .csv in any letter case.
 CSV_NAME_GLOB = "*.[cC][sS][vV]"
@@ -130,7 +130,7 @@ def read_lake(spark: SparkSession, root: str, schema: StructType, period: str |
 
     With ``period`` the partition filter prunes every other month's folder.
     """
-    full = StructType(schema.fields).add(period_column, "string")
+    full = StructType([*schema.fields, StructField(period_column, StringType())])
     df = spark.read.schema(full).options(**_CSV_READ_OPTIONS).option("header", "true").csv(root)
     if period is not None:
         df = df.where(F.col(period_column) == F.lit(period))
