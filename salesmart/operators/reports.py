@@ -16,6 +16,15 @@ from salesmart.operators.sizing import broadcast_if_small
 
 SERIES = ("region_id", "product_id")
 
+# Sales are ordered at a hundredth of a cent: double sums taken in different
+# orders may differ in their last bits, and that must not split a true tie
+# (two products sharing a lookup key carry exactly the same sales).
+ORDER_DECIMALS = 4
+
+
+def _sales_order():
+    return F.round("sales", ORDER_DECIMALS)
+
 
 def regional_monthly_totals(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Sales and product count per (region, month), with the region's names."""
@@ -54,7 +63,7 @@ def top_products(fact: DataFrame, k: int = 3) -> DataFrame:
     A row-number filter over a window lets Spark apply the limit per group
     before the shuffle completes (window group limit).
     """
-    w = Window.partitionBy("region_id", "month_id").orderBy(F.desc("sales"), F.asc("product_id"))
+    w = Window.partitionBy("region_id", "month_id").orderBy(_sales_order().desc(), F.asc("product_id"))
     return (fact.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
             .select("region_id", "month_id", F.col("pos").cast("int"), "product_id", "sales"))
 
@@ -98,7 +107,7 @@ def annual_product_ranking(fact: DataFrame, dim_month: DataFrame) -> DataFrame:
     months = F.broadcast(dim_month.select("month_id", "year"))
     yearly = (fact.join(months, "month_id").groupBy("year", "product_id")
               .agg(F.sum("sales").alias("sales")))
-    w = Window.partitionBy("year").orderBy(F.desc("sales"))
+    w = Window.partitionBy("year").orderBy(_sales_order().desc())
     return yearly.withColumn("rank", F.rank().over(w).cast("int"))
 
 
