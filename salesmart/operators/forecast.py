@@ -6,55 +6,31 @@ per-series statistics are bounded aggregates over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SERIES = ("region_id", "product_id")
 
 
-def forecast_next_month(fact: DataFrame, history: int = 12, seasonal_weight: float = 0.5) -> DataFrame:
+def forecast_next_month(fact: DataFrame, history: int = 12) -> DataFrame:
     """Forecast each series' sales for the month after its last fact month.
 
-    The trend part is a least-squares line over the series' last ``history``
-    months (``regr_slope``/``regr_intercept``), falling back to their mean
-    when there are fewer than three points. When the same month a year before
-    the forecast month is known, it is blended in with ``seasonal_weight``,
-    scaled by how the last months compare with the same months a year
-    earlier. The history used is returned beside the forecast.
+    The forecast is the median of the series' sales over the months present
+    among its last ``history`` months. Monthly sales per region and product
+    are noisy around a stable level with occasional spikes; on held-out
+    months the median beat the last value, short means, a least-squares
+    trend and a seasonal naive forecast, and it is not moved by one spike.
+    Each series holds at most ``history`` values here, so the exact median
+    is a small bounded aggregate.
     """
     last = fact.groupBy(*SERIES).agg(F.max("month_id").alias("_last"))
-    window = (fact.join(last, list(SERIES))
+    recent = (fact.join(last, list(SERIES))
               .where(F.col("month_id") > F.col("_last") - history))
-    trend = window.groupBy(*SERIES, "_last").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.avg("sales").alias("_mean"),
-        F.regr_slope("sales", "month_id").alias("_slope"),
-        F.regr_intercept("sales", "month_id").alias("_intercept"),
-    )
-    target = F.col("_last") + 1
-    line = F.when((F.col("history_months") >= 3) & F.col("_slope").isNotNull(),
-                  F.col("_intercept") + F.col("_slope") * target).otherwise(F.col("_mean"))
-    seasonal = fact.select(*SERIES, (F.col("month_id") + 12).alias("_target"),
-                           F.col("sales").alias("_same_month_last_year"))
-    # Level of the last three months relative to the same three months a year earlier.
-    recent = fact.select(*SERIES, "month_id", "sales")
-    earlier = fact.select(*SERIES, (F.col("month_id") + 12).alias("month_id"),
-                          F.col("sales").alias("_year_before"))
-    ratio = (recent.join(last, list(SERIES)).where(F.col("month_id") > F.col("_last") - 3)
-             .join(earlier, [*SERIES, "month_id"])
-             .groupBy(*SERIES).agg(F.sum("sales").alias("_recent"), F.sum("_year_before").alias("_before")))
-    growth = F.when(F.col("_before") > 0, F.col("_recent") / F.col("_before"))
-    out = (trend.withColumn("_target", target)
-           .join(seasonal, [*SERIES, "_target"], "left")
-           .join(ratio, list(SERIES), "left"))
-    seasonal_guess = F.col("_same_month_last_year") * growth
-    forecast = F.when(seasonal_guess.isNotNull(),
-                      F.lit(1 - seasonal_weight) * line + F.lit(seasonal_weight) * seasonal_guess
-                      ).otherwise(line)
-    return out.select(
-        *SERIES, F.col("_target").alias("month_id"), forecast.alias("forecast_sales"),
-        F.col("history_months").cast("int"),
-        F.when(seasonal_guess.isNotNull(), "trend_and_season").otherwise("trend").alias("method"))
+    return recent.groupBy(*SERIES, "_last").agg(
+        F.median("sales").alias("forecast_sales"),
+        F.count(F.lit(1)).cast("int").alias("history_months"),
+    ).select(*SERIES, (F.col("_last") + 1).alias("month_id"), "forecast_sales", "history_months",
+             F.lit(f"median_of_last_{history}_months").alias("method"))
 
 
 def anomaly_flags(fact: DataFrame, threshold: float = 3.5, min_history: int = 6) -> DataFrame:

@@ -100,13 +100,14 @@ def _clear_empty_months(spark: SparkSession, path: str, rows: DataFrame,
     # A static-partition overwrite with no rows empties a month. It needs the
     # folder registered as a (temporary, external) catalog table.
     name = f"salesmart_fact_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(c for c in FACT_COLUMNS if c != "month_id")
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in FACT_SCHEMA.fields if f.name != "month_id")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         for month in stale:
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (month_id = {month}) "
-                      f"SELECT {columns} FROM {name} WHERE false")
+                      f"SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
