@@ -28,6 +28,23 @@ _CSV_WRITE_OPTIONS = {
 }
 _CSV_READ_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
 
+# What a quoted empty field ("") reads as before it is turned back into empty
+# text; a bare empty field is null. NUL never occurs in the exports' text.
+EMPTY_TEXT_MARK = "\u0000"
+
+
+def empty_text_option(keep_empty_text: bool) -> dict[str, str]:
+    """Reader options under which a quoted empty field stays distinguishable."""
+    return {"emptyValue": EMPTY_TEXT_MARK} if keep_empty_text else {}
+
+
+def restore_empty_text(df: DataFrame, schema: StructType) -> DataFrame:
+    """Turn the quoted-empty marker back into empty text in every text column."""
+    return df.withColumns({
+        f.name: F.when(F.col(f.name) == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields if isinstance(f.dataType, StringType)
+    })
+
 
 def case_insensitive_glob(prefix: str) -> str:
     """A glob matching names that start with ``prefix`` in any letter case."""

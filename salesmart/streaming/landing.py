@@ -19,7 +19,13 @@ from salesmart.operators import quality, resolve
 from salesmart.operators.aggregate import monthly_totals
 from salesmart.plans import jobs
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
-from salesmart.sources.lake import CSV_NAME_GLOB, case_insensitive_glob, relative_path
+from salesmart.sources.lake import (
+    CSV_NAME_GLOB,
+    case_insensitive_glob,
+    empty_text_option,
+    relative_path,
+    restore_empty_text,
+)
 from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA
 from salesmart.sources.warehouse import table_exists
 
@@ -29,28 +35,38 @@ GROUP_KEYS = ("year", "month_name", "region_id", "product_id")
 @dataclass(frozen=True)
 class Landing:
     """Where raw exports land: ERP files (headerless, chosen by name prefix)
-    and market files (with a header, any ``.csv``), at any depth."""
+    and market files (with a header, any ``.csv``), at any depth.
+
+    With ``keep_empty_text`` a quoted empty field is read as empty text and
+    only a bare empty field as null; otherwise both read as null."""
 
     erp_root: str
     market_root: str
     erp_prefix: str = "erpsales"
+    keep_empty_text: bool = True
 
 
 def erp_stream(spark: SparkSession, landing: Landing) -> DataFrame:
     stream = (spark.readStream.schema(ERP_EXPORT_SCHEMA)
+              .options(**empty_text_option(landing.keep_empty_text))
               .option("header", "false").option("escape", '"')
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", case_insensitive_glob(landing.erp_prefix))
               .csv(landing.erp_root))
+    if landing.keep_empty_text:
+        stream = restore_empty_text(stream, ERP_EXPORT_SCHEMA)
     return stream.withColumn("source_file", relative_path(F.col("_metadata.file_path"), landing.erp_root))
 
 
 def market_stream(spark: SparkSession, landing: Landing) -> DataFrame:
     stream = (spark.readStream.schema(MARKET_EXPORT_SCHEMA)
+              .options(**empty_text_option(landing.keep_empty_text))
               .option("header", "true").option("enforceSchema", "false").option("escape", '"')
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", CSV_NAME_GLOB)
               .csv(landing.market_root))
+    if landing.keep_empty_text:
+        stream = restore_empty_text(stream, MARKET_EXPORT_SCHEMA)
     return stream.withColumn("source_file", relative_path(F.col("_metadata.file_path"),
                                                          landing.market_root))
 
