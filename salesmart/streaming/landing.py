@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import quality, resolve
-from salesmart.operators.aggregate import monthly_totals
+from salesmart.operators.aggregate import attach_month_id, monthly_totals
+from salesmart.operators.metrics import with_metrics
 from salesmart.plans import jobs
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
 from salesmart.sources.lake import (
@@ -26,8 +27,8 @@ from salesmart.sources.lake import (
     relative_path,
     restore_empty_text,
 )
-from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA
-from salesmart.sources.warehouse import table_exists
+from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, FACT_COLUMNS, MARKET_EXPORT_SCHEMA
+from salesmart.sources.warehouse import table_exists, write_fact
 
 GROUP_KEYS = ("year", "month_name", "region_id", "product_id")
 
@@ -83,36 +84,27 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def keep_fact_current(spark: SparkSession, landing: Landing, store: str, checkpoint: str,
-                      settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Process every newly landed file into the fact table, then stop.
+def _upsert_totals(spark: SparkSession, changed: DataFrame, table: str) -> list[int]:
+    """Replace the rows of the changed groups in the totals table (partitioned
+    by year); return the years touched. Rows carry absolute totals, so
+    replaying a batch rewrites the same values."""
+    changed = changed.select(*GROUP_KEYS, "sales").checkpoint(eager=True)
+    years = sorted(r.year for r in changed.select("year").distinct().collect())
+    if not years:
+        return []
+    if table_exists(spark, table):
+        stored = spark.read.parquet(table).where(F.col("year").isin(years))
+        kept = stored.join(changed.select(*GROUP_KEYS), list(GROUP_KEYS), "left_anti")
+        merged = kept.select(*GROUP_KEYS, "sales").unionByName(changed)
+    else:
+        merged = changed
+    (merged.checkpoint(eager=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table))
+    return years
 
-    Each micro-batch first stores its raw rows under the batch id (so a
-    replayed batch overwrites itself instead of adding twice), then
-    recomputes the calendar years the batch touches from all rows received
-    so far and replaces those years' months in the fact table. A late file
-    therefore changes its own month and the later months of its year, never
-    the next year. The stored dimensions in ``store`` are used for lookups.
-    """
-    received = f"{store.rstrip('/')}/received"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed", "year", "batch_id").parquet(received))
-        years = jobs.years_touched(batch.select("year", "month_name"), settings)
-        if not years:
-            return
-        everything = spark.read.parquet(received).where(F.col("year").isin(years))
-        erp = everything.where(F.col("feed") == "erp").select(*ERP_EXPORT_SCHEMA.fieldNames())
-        market = everything.where(F.col("feed") == "market").select(*MARKET_EXPORT_SCHEMA.fieldNames())
-        jobs.repair_years(spark, erp, market, store, years, settings)
-
-    erp = erp_stream(spark, landing).withColumn("feed", F.lit("erp"))
-    market = market_stream(spark, landing).withColumn("feed", F.lit("market"))
-    raw = erp.unionByName(market, allowMissingColumns=True)
-    _run(raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+def _running_totals(spark: SparkSession, landing: Landing, dims: jobs.Dimensions) -> DataFrame:
+    return monthly_totals(_feed_rows_stream(spark, landing, dims))
 
 
 def keep_monthly_totals(spark: SparkSession, landing: Landing, dims: jobs.Dimensions, table: str,
@@ -120,28 +112,41 @@ def keep_monthly_totals(spark: SparkSession, landing: Landing, dims: jobs.Dimens
     """Maintain monthly totals per (year, month, region, product) as files land.
 
     The running sums live in the streaming aggregation's state; in update
-    mode each micro-batch emits only the groups its files touched, and those
-    groups' rows are replaced in the table (partitioned by year). Emitted
-    rows carry absolute totals, so replaying a batch rewrites the same values.
+    mode each micro-batch emits only the groups its files touched, and only
+    those groups' rows are replaced in the table.
     """
-    rows = _feed_rows_stream(spark, landing, dims)
-    totals = monthly_totals(rows)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*GROUP_KEYS, "sales").checkpoint(eager=True)
-        years = [r.year for r in changed.select("year").distinct().collect()]
+        _upsert_totals(spark, batch, table)
+
+    _run(_running_totals(spark, landing, dims).writeStream.outputMode("update").foreachBatch(upsert)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def keep_fact_current(spark: SparkSession, landing: Landing, store: str, checkpoint: str,
+                      settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Process every newly landed file into the fact table, then stop.
+
+    Raw rows are summed once, incrementally, into monthly totals kept in the
+    stream's state and in ``store``'s ``monthly_totals`` table. For each
+    calendar year a micro-batch touches, YTD and MoM are recomputed from those
+    totals (the fact grain, never the raw rows) and the year's months are
+    replaced in the fact table. A late file therefore changes its own month
+    and the later months of its year, never the next year. The stored
+    dimensions in ``store`` are used for lookups and the calendar.
+    """
+    dims = jobs.stored_dimensions(spark, store)
+    totals_table = f"{store.rstrip('/')}/monthly_totals"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        years = [y for y in _upsert_totals(spark, batch, totals_table) if settings.in_calendar(y)]
         if not years:
             return
-        if table_exists(spark, table):
-            stored = spark.read.parquet(table).where(F.col("year").isin(years))
-            kept = stored.join(changed.select(*GROUP_KEYS), list(GROUP_KEYS), "left_anti")
-            merged = kept.select(*GROUP_KEYS, "sales").unionByName(changed)
-        else:
-            merged = changed
-        (merged.checkpoint(eager=True).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table))
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert)
+        totals = spark.read.parquet(totals_table).where(F.col("year").isin(years))
+        fact = with_metrics(attach_month_id(totals, dims.month)).select(*FACT_COLUMNS)
+        months = [settings.month_id(y, m) for y in years for m in range(1, 13)]
+        write_fact(fact, store, clear_months=months)
+
+    _run(_running_totals(spark, landing, dims).writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
