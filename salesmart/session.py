@@ -15,18 +15,24 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only if unset."""
+    """The session's checkpoint folder; a fresh local one only if none is set.
+
+    ``spark.checkpoint.dir`` is read first; failing that, the folder already
+    given to ``SparkContext.setCheckpointDir``. Only when neither exists is a
+    temporary folder created and registered for ``DataFrame.checkpoint``.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect) checkpoint by the conf alone.
-        pass
-    return root.rstrip("/")
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if root:
+        if current is None:
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if current:
+        return current.rstrip("/")
+    root = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
+    context.setCheckpointDir(root)
+    return root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

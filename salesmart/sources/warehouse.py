@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.session import checkpoint_root
 from salesmart.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 FACT_TABLE = "fact_sales"
@@ -76,6 +77,12 @@ def write_fact(
     """
     path = table_path(store, FACT_TABLE)
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
+    clear_months = sorted(set(int(m) for m in clear_months))
+    if clear_months and mode != "append":
+        # Materialise once (at the fact grain) so that finding the months
+        # written does not recompute the plan that produced them.
+        checkpoint_root(df.sparkSession)
+        rows = rows.checkpoint(eager=True)
     writer = rows.hint("rebalance", "month_id").write.partitionBy("month_id")
     if mode == "append":
         writer.mode("append").parquet(path)
@@ -92,8 +99,8 @@ def _clear_empty_months(spark: SparkSession, path: str, rows: DataFrame,
     if not wanted:
         return
     stored = read_months_present(spark, path, wanted)
-    written = {r.month_id for r in rows.select("month_id").where(F.col("month_id").isin(wanted))
-               .distinct().collect()}
+    written = {r.month_id for r in rows.where(F.col("month_id").isin(wanted))
+               .select("month_id").distinct().collect()}
     stale = [m for m in stored if m not in written]
     if not stale:
         return

@@ -20,6 +20,7 @@ from salesmart.operators.aggregate import attach_month_id, monthly_totals
 from salesmart.operators.metrics import with_metrics
 from salesmart.plans import jobs
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
+from salesmart.session import checkpoint_root
 from salesmart.sources.lake import (
     CSV_NAME_GLOB,
     case_insensitive_glob,
@@ -88,6 +89,7 @@ def _upsert_totals(spark: SparkSession, changed: DataFrame, table: str) -> list[
     """Replace the rows of the changed groups in the totals table (partitioned
     by year); return the years touched. Rows carry absolute totals, so
     replaying a batch rewrites the same values."""
+    checkpoint_root(spark)
     changed = changed.select(*GROUP_KEYS, "sales").checkpoint(eager=True)
     years = sorted(r.year for r in changed.select("year").distinct().collect())
     if not years:
