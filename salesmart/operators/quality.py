@@ -290,30 +290,47 @@ def late_arrival_lag(feeds: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files")))
 
 
-def late_file_alerts(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Files that bring a month older than the newest month of earlier files.
+def file_periods(rows: DataFrame) -> DataFrame:
+    """Per file: landing time and the smallest and largest period of its rows.
+
+    ``rows`` carries ``source_file``, ``landed_at``, ``year`` and ``month_name``;
+    rows without a period are ignored.
+    """
+    return (rows.where(F.col("year").isNotNull() & F.col("month_name").isNotNull())
+            .withColumn("period", period_key("year", "month_name"))
+            .groupBy("source_file")
+            .agg(F.min("landed_at").alias("landed_at"), F.min("period").alias("min_period"),
+                 F.max("period").alias("max_period")))
+
+
+def first_landing_by_period(files: DataFrame) -> DataFrame:
+    """For each period, the first time a file reaching up to it landed.
 
-    Each file is reduced to its smallest and largest period. Then, per period,
-    the first time a file reaching that period landed: a table with one row
-    per month, however many files there are. A file is compared only with that
-    small table, never with other files.
+    One row per month, however many files there are; it is all the history a
+    later file needs to be compared with.
     """
+    return (files.groupBy(F.col("max_period").alias("seen_period"))
+            .agg(F.min("landed_at").alias("first_landed")))
+
+
+def late_files(files: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """Files whose smallest period is below the newest period of any file that
+    landed strictly earlier, with that newest period."""
+    seen = broadcast_if_small(first_seen)
+    newest = (files.join(seen, seen["first_landed"] < files["landed_at"])
+              .groupBy("source_file").agg(F.max("seen_period").alias("max_seen_period")))
+    return (files.join(newest, "source_file")
+            .where(F.col("min_period") < F.col("max_seen_period"))
+            .select("source_file", "landed_at", "min_period", "max_seen_period"))
+
+
+def late_file_alerts(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Files that bring a month older than the newest month of earlier files."""
     parts = []
     for feed, df in feeds.items():
-        files = (df.where(F.col("year").isNotNull() & F.col("month_name").isNotNull())
-                 .withColumn("period", period_key("year", "month_name"))
-                 .groupBy("source_file")
-                 .agg(F.min("landed_at").alias("landed_at"), F.min("period").alias("min_period"),
-                      F.max("period").alias("max_period")))
-        first_seen = broadcast_if_small(
-            files.groupBy(F.col("max_period").alias("_seen_period"))
-            .agg(F.min("landed_at").alias("_first_landed")))
-        seen = (files.join(first_seen, first_seen["_first_landed"] < files["landed_at"])
-                .groupBy("source_file").agg(F.max("_seen_period").alias("max_seen_period")))
-        parts.append(files.join(seen, "source_file")
-                     .where(F.col("min_period") < F.col("max_seen_period"))
-                     .select(F.lit(feed).alias("feed"), "source_file", "landed_at", "min_period",
-                             "max_seen_period"))
+        files = file_periods(df)
+        parts.append(late_files(files, first_landing_by_period(files))
+                     .select(F.lit(feed).alias("feed"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

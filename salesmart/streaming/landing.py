@@ -165,6 +165,55 @@ def quarantine_rejects(spark: SparkSession, landing: Landing, dims: jobs.Dimensi
          .trigger(availableNow=True).start())
 
 
+def alert_late_files(spark: SparkSession, landing: Landing, landed: DataFrame, table: str,
+                     checkpoint: str) -> None:
+    """Flag newly landed files that bring a month older than months already received.
+
+    Landing times come from the landing inventory ``landed`` (file_path,
+    landed_at). Each micro-batch reduces its files to their period ranges and
+    compares them with the stored first landing time of every period seen so
+    far (one row per feed and month), together with the batch's own files;
+    then it stores the merged history. Alerts are written per batch id, so a
+    replayed batch overwrites its own alerts.
+    """
+    history_path = f"{table.rstrip('/')}_seen_periods"
+    times = F.broadcast(landed.select(F.col("file_path").alias("source_file"), "landed_at"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.join(times, "source_file")
+        if table_exists(spark, history_path):
+            history = spark.read.parquet(history_path)
+        else:
+            history = None
+        alerts, seen = [], []
+        for feed in ("erp", "market"):
+            files = quality.file_periods(rows.where(F.col("feed") == feed))
+            current = quality.first_landing_by_period(files)
+            if history is not None:
+                current = current.unionByName(
+                    history.where(F.col("feed") == feed).select("seen_period", "first_landed"))
+            merged = current.groupBy("seen_period").agg(F.min("first_landed").alias("first_landed"))
+            alerts.append(quality.late_files(files, merged).select(F.lit(feed).alias("feed"), "*"))
+            seen.append(merged.select(F.lit(feed).alias("feed"), "*"))
+        found = alerts[0].unionByName(alerts[1]).withColumn("batch_id", F.lit(batch_id))
+        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table))
+        checkpoint_root(spark)
+        history_rows = seen[0].unionByName(seen[1]).checkpoint(eager=True)
+        history_rows.write.mode("overwrite").parquet(history_path)
+
+    erp = erp_stream(spark, landing).select("year", "month_name", "source_file", F.lit("erp").alias("feed"))
+    market = market_stream(spark, landing).select("year", "month_name", "source_file",
+                                                  F.lit("market").alias("feed"))
+    _run(erp.unionByName(market).writeStream.foreachBatch(process)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_late_file_alerts(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select("feed", "source_file", "landed_at", "min_period",
+                                            "max_seen_period")
+
+
 def read_monthly_totals(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*GROUP_KEYS, "sales")
 

@@ -57,7 +57,7 @@ def canon(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, f"{v:.12g}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def _same(a, b):
