@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.metrics import pct_change
 
 SERIES_KEYS = ("region_id", "product_id")
+FACT_COLUMNS = ("region_id", "product_id", "sales", "month_id", "ytd_sales", "mom_pct")
 
 
 def _series_window(keys: Sequence[str]):
@@ -107,3 +108,8 @@ def series_gaps(monthly: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
         (F.col("last_month") - F.col("first_month") + 1 - F.col("months_present")).cast("int"),
     ).select(*keys, "year", "first_month", "last_month", "months_present", "missing_inside",
              "ytd_complete_through")
+
+
+def project_fact(df: DataFrame) -> DataFrame:
+    """Keep the six fact columns, in the fact table's order."""
+    return df.select(*FACT_COLUMNS)

@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 from salesmart.functions.months import period_key
 from salesmart.operators.aggregate import attach_month_id, monthly_totals
 from salesmart.operators.dimensions import dim_product, dim_region, month_calendar
-from salesmart.operators.metrics import advance_metrics, with_metrics
+from salesmart.operators.metrics import advance_metrics, project_fact, with_metrics
 from salesmart.operators.resolve import feed_rows, resolve_erp
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
 from salesmart.sources.lake import read_csv_tree, read_lake, write_by_period
-from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, FACT_COLUMNS, MARKET_EXPORT_SCHEMA
+from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA
 from salesmart.sources.warehouse import (
     read_fact,
     read_fact_month,
@@ -78,7 +78,7 @@ def sales_fact(erp: DataFrame, market: DataFrame, dims: Dimensions,
     Metrics are computed over whole years; the optional month range is
     applied afterwards so that YTD still starts in January.
     """
-    fact = with_metrics(monthly_sales(erp, market, dims)).select(*FACT_COLUMNS)
+    fact = project_fact(with_metrics(monthly_sales(erp, market, dims)))
     if first_month_id is not None:
         fact = fact.where(F.col("month_id") >= first_month_id)
     if last_month_id is not None:
@@ -149,7 +149,7 @@ def load_month(spark: SparkSession, run_period: str, lake: str, store: str,
         stored = spark.createDataFrame([], read_fact(spark, store).schema)
     else:
         stored = read_fact_month(spark, store, month_id - 1)
-    fact = advance_metrics(current, stored).select(*FACT_COLUMNS)
+    fact = project_fact(advance_metrics(current, stored))
     write_fact(fact, store, mode=mode, clear_months=[month_id] if mode != "append" else ())
     return read_fact_month(spark, store, month_id)
 

@@ -29,7 +29,7 @@ from salesmart.plans import jobs
 from salesmart.plans.settings import DEFAULT_SETTINGS as SETTINGS
 from salesmart.session import scratch_path
 from salesmart.sources import tables
-from salesmart.sources.warehouse import read_fact, read_fact_month, read_table, replace_table
+from salesmart.sources.warehouse import read_fact_month, read_table, replace_table
 
 SERIES = ("region_id", "product_id")
 
