@@ -377,3 +377,20 @@ def feed_overlap(resolved_erp: DataFrame, market: DataFrame, calendar: DataFrame
 
     return (totals(resolved_erp, "erp").join(totals(market, "market"), keys)
             .select(*keys, "erp_sales", "market_sales", "erp_rows", "market_rows"))
+
+
+def feed_completeness(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per feed and sales month: files, rows and the first and last landing time.
+
+    Shows when each month's data arrived and whether it is still arriving, to
+    decide when a month can be loaded and when it must be reloaded. One
+    partially aggregated pass per feed; a file can hold rows of several months.
+    """
+    parts = []
+    for feed, df in feeds.items():
+        parts.append(df.where(F.col("year").isNotNull() & F.col("month_name").isNotNull())
+                     .select(F.lit(feed).alias("feed"), period_key("year", "month_name").alias("period"),
+                             "source_file", "landed_at"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("feed", "period")
+            .agg(F.countDistinct("source_file").alias("files"), F.count(F.lit(1)).alias("rows"),
+                 F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")))

@@ -121,3 +121,15 @@ def country_rollup(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
              .when(F.col("_level") == 3, "all"))
     return (rolled.where(F.col("_level") != 7)
             .select("month_id", level.alias("level"), "country", "region_id", "sales"))
+
+
+def product_lifecycle(fact: DataFrame) -> DataFrame:
+    """Per product: first and last fact month, months and regions sold, total sales.
+
+    The product extract carries no dates, so launches and discontinued
+    products show only here.
+    """
+    return fact.groupBy("product_id").agg(
+        F.min("month_id").alias("first_month_id"), F.max("month_id").alias("last_month_id"),
+        F.countDistinct("month_id").alias("months_sold"), F.countDistinct("region_id").alias("regions"),
+        F.sum("sales").alias("sales"))

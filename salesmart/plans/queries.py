@@ -303,6 +303,10 @@ def country_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reports.country_rollup(_fact(spark, root), _dims(spark, root).region)
 
 
+def product_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_lifecycle(_fact(spark, root))
+
+
 def forecast_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_next_month(_fact(spark, root))
 
@@ -367,6 +371,10 @@ def late_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_lag(_feeds(spark, root))
 
 
+def feed_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.feed_completeness(_feeds(spark, root))
+
+
 def late_file_alerts(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_file_alerts(_feeds(spark, root))
 

@@ -542,3 +542,17 @@ FROM erp_feed WHERE year IS NOT NULL AND month_name IS NOT NULL"""
 LAND_MARKET_FEED = f"""SELECT year, month_name, sales, region_id, product_id,
        (year * 100 + list_position({_MONTHS_LOWER}, lower(month_name)))::VARCHAR AS period
 FROM market_feed WHERE year IS NOT NULL AND month_name IS NOT NULL"""
+
+FEED_COMPLETENESS = f"""WITH placed AS (
+    SELECT 'erp' AS feed, year, month_name, source_file, landed_at FROM erp_feed
+    UNION ALL SELECT 'market', year, month_name, source_file, landed_at FROM market_feed
+)
+SELECT feed, (year * 100 + list_position({_MONTHS_LOWER}, lower(month_name)))::VARCHAR AS period,
+       count(DISTINCT source_file) AS files, count(*) AS rows,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM placed WHERE year IS NOT NULL AND month_name IS NOT NULL GROUP BY ALL"""
+
+PRODUCT_LIFECYCLE = f"""WITH {PIPELINE}
+SELECT product_id, min(month_id) AS first_month_id, max(month_id) AS last_month_id,
+       count(DISTINCT month_id) AS months_sold, count(DISTINCT region_id) AS regions, sum(sales) AS sales
+FROM fact GROUP BY product_id"""
