@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import blank_as_null, strip_whitespace
+from salesmart.operators.sizing import broadcast_if_small
 
 
 def normalised(text: Column) -> Column:
@@ -24,14 +25,15 @@ def match_unresolved_products(erp: DataFrame, dim_product: DataFrame, max_distan
     erp_keys = erp.select(blank_as_null("flavor").alias("erp_flavor"),
                           blank_as_null("base_name").alias("erp_base_name"))
     dim_keys = dim_product.where(F.col("flavor").isNotNull() | F.col("base_name").isNotNull())
-    exact = F.broadcast(dim_keys.select(F.col("flavor").alias("_f"), F.col("base_name").alias("_b")).distinct())
+    exact = broadcast_if_small(dim_keys.select(F.col("flavor").alias("_f"), F.col("base_name").alias("_b"))
+                               .distinct())
     unresolved = (erp_keys.join(exact, F.col("erp_flavor").eqNullSafe(F.col("_f"))
                                 & F.col("erp_base_name").eqNullSafe(F.col("_b")), "left_anti")
                   .where(F.col("erp_flavor").isNotNull() | F.col("erp_base_name").isNotNull())
                   .groupBy("erp_flavor", "erp_base_name").agg(F.count(F.lit(1)).alias("rows"))
                   .withColumn("_nf", F.translate(normalised(F.col("erp_flavor")), "-", ""))
                   .withColumn("_nb", normalised(F.col("erp_base_name"))))
-    candidates = F.broadcast(dim_keys.select(
+    candidates = broadcast_if_small(dim_keys.select(
         "product_id", F.col("flavor").alias("dim_flavor"), F.col("base_name").alias("dim_base_name"),
         F.translate(normalised(F.col("flavor")), "-", "").alias("_df"),
         normalised(F.col("base_name")).alias("_db")))

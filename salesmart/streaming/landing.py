@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import quality, resolve
+from salesmart.operators.sizing import broadcast_if_small
 from salesmart.operators.aggregate import attach_month_id, monthly_totals
 from salesmart.operators.metrics import with_metrics
 from salesmart.plans import jobs
@@ -177,7 +178,7 @@ def alert_late_files(spark: SparkSession, landing: Landing, landed: DataFrame, t
     replayed batch overwrites its own alerts.
     """
     history_path = f"{table.rstrip('/')}_seen_periods"
-    times = F.broadcast(landed.select(F.col("file_path").alias("source_file"), "landed_at"))
+    times = broadcast_if_small(landed.select(F.col("file_path").alias("source_file"), "landed_at"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(times, "source_file")
