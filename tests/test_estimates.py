@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import approx, forecast, matching
@@ -107,3 +108,42 @@ def test_unresolved_names_suggest_their_variant(spark):
                  for r in matching.match_unresolved_products(erp, dim_product(extract, "Own")).collect())
     assert got == [("Fresa", "Pan  dulce", 1, "normalised"), ("Fresa", "Pan Dulse", 1, "edit_distance"),
                    ("fresa", "Pan Dulce ", 1, "normalised")]
+
+
+def test_anomaly_scores_match_pandas(spark, data_dir):
+    import pandas as pd
+    fact = q.sales_fact_backfill(spark, f"{data_dir}/sf0.01")
+    got = forecast.anomaly_flags(fact).toPandas().set_index(["region_id", "product_id", "month_id"])
+    pdf = fact.toPandas()
+    groups = pdf.groupby(["region_id", "product_id"])["sales"]
+    pdf["baseline"] = groups.transform("median")
+    pdf["mad"] = (pdf["sales"] - pdf["baseline"]).abs().groupby([pdf.region_id, pdf.product_id]).transform("median")
+    pdf["n"] = groups.transform("size")
+    spread = pdf["mad"] * 1.4826
+    dev = pdf["sales"] - pdf["baseline"]
+    score = (dev / spread).where(spread > 0, dev.map(lambda d: 0.0 if d == 0 else math.copysign(math.inf, d)))
+    expected = pd.Series(((score.abs() > 3.5) & (pdf["n"] >= 6)).values,
+                         index=pd.MultiIndex.from_frame(pdf[["region_id", "product_id", "month_id"]]))
+    assert (got["is_anomaly"].sort_index() == expected.sort_index()).all()
+    assert got["baseline"].sort_index().values == pytest.approx(
+        pd.Series(pdf["baseline"].values, index=expected.index).sort_index().values)
+
+
+def test_every_case_or_spacing_variant_gets_a_suggestion(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    dims = q._dims(spark, root)
+    suggestions = q.match_unresolved_products(spark, root).collect()
+    suggested = {(r.erp_flavor, r.erp_base_name) for r in suggestions}
+
+    def norm(text):
+        return None if text is None else " ".join(text.split()).lower()
+
+    dim_keys = {(norm(r.flavor).replace("-", ""), norm(r.base_name)) for r in dims.product.collect()
+                if r.flavor is not None and r.base_name is not None}
+    exact = {(r.flavor, r.base_name) for r in dims.product.collect()}
+    erp = {(r.flavor or None, r.base_name or None) for r in q._erp(spark, root).select("flavor", "base_name")
+           .distinct().collect()}
+    variants = {k for k in erp if k not in exact and k[0] and k[1]
+                and (norm(k[0]).replace("-", ""), norm(k[1])) in dim_keys}
+    assert variants and variants <= suggested
+    assert all(r.distance <= 2 for r in suggestions)
