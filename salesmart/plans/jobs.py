@@ -140,6 +140,7 @@ def load_month(spark: SparkSession, run_period: str, lake: str, store: str,
         erp = spark.createDataFrame([], ERP_EXPORT_SCHEMA)
     if market is None:
         market = spark.createDataFrame([], MARKET_EXPORT_SCHEMA)
+
     def own_month(df: DataFrame) -> DataFrame:
         return df.where(period_key("year", "month_name") == F.lit(target))
 
