@@ -203,33 +203,52 @@ def content_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ("source_file", "landed_at")]
 
 
+def _hashable(column: str, df: DataFrame) -> Column:
+    # Every NaN hashes alike and -0.0 like 0.0, as grouping would treat them.
+    if dict(df.dtypes)[column] in ("double", "float"):
+        c = F.col(column)
+        return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
+    return F.col(column)
+
+
+def _row_hash(df: DataFrame, columns: Sequence[str], salt: str) -> Column:
+    """A 64-bit hash of a row's content; different salts give independent hashes.
+
+    Hash functions skip nulls, which would make ('a', null) and (null, 'a')
+    alike, so a bitmask of the null columns is hashed too.
+    """
+    null_mask = reduce(lambda a, b: a + b, [
+        F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+        for i, c in enumerate(columns)])
+    return F.xxhash64(F.lit(salt), null_mask, *[_hashable(c, df) for c in columns])
+
+
 def duplicate_rows_report(feeds: dict[str, DataFrame]) -> DataFrame:
     """Exact repeats per feed: rows beyond the first of each distinct content.
 
-    Grouping treats null as equal to null and NaN as equal to NaN.
+    Rows are grouped by a 128-bit fingerprint of their content (two
+    independent 64-bit hashes; null hashes as null, every NaN alike), so the
+    shuffle carries 16 bytes per row rather than every column; a chance
+    collision needs on the order of 2^64 distinct rows.
     """
     parts = []
     for feed, df in feeds.items():
         content = content_columns(df)
-        groups = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))
+        groups = (df.select(_row_hash(df, content, "a").alias("_ha"), _row_hash(df, content, "b").alias("_hb"),
+                            missing_as_null("sales").alias("_sales"))
+                  .groupBy("_ha", "_hb")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.first("_sales").alias("_sales")))
         parts.append(groups.agg(
             F.lit(feed).alias("feed"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-            F.coalesce(F.sum((F.col("_n") - 1) * F.coalesce(missing_as_null("sales"), F.lit(0.0))),
+            F.coalesce(F.sum((F.col("_n") - 1) * F.coalesce("_sales", F.lit(0.0))),
                        F.lit(0.0)).alias("repeated_sales"),
         ).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
             .select("feed", "rows", "distinct_rows", "repeated_rows", "repeated_sales"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _row_hash(columns: Sequence[str], salt: str) -> Column:
-    # NaN is normalised so that every NaN hashes alike; null hashes as null.
-    cols = [F.when(F.isnan(c), F.lit(float("nan"))).otherwise(F.col(c)) if c == "sales" else F.col(c)
-            for c in columns]
-    return F.xxhash64(F.lit(salt), *cols).cast("decimal(20,0)")
-
-
 def file_fingerprints(df: DataFrame) -> DataFrame:
     """Per file: row count, landing time and an order-free fingerprint of its rows.
 
@@ -241,8 +260,8 @@ def file_fingerprints(df: DataFrame) -> DataFrame:
     return df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("landed_at").alias("landed_at"),
-        F.sum(_row_hash(content, "a")).alias("_fa"),
-        F.sum(_row_hash(content, "b")).alias("_fb"),
+        F.sum(_row_hash(df, content, "a").cast("decimal(20,0)")).alias("_fa"),
+        F.sum(_row_hash(df, content, "b").cast("decimal(20,0)")).alias("_fb"),
     )
 
 

@@ -49,3 +49,10 @@ def test_duplicate_rows_treat_nan_and_null_as_equal_to_themselves(spark):
                                  "year int, month_name string, sales double")
     got = quality.duplicate_rows_report({"market": rows}).first()
     assert (got.rows, got.distinct_rows, got.repeated_rows, got.repeated_sales) == (5, 3, 2, 1.0)
+
+
+def test_duplicates_tell_nulls_in_different_columns_apart(spark):
+    rows = spark.createDataFrame([("a", None, 1.0), (None, "a", 1.0), (None, None, 0.0),
+                                  (None, None, -0.0)], "x string, y string, sales double")
+    got = quality.duplicate_rows_report({"erp": rows}).first()
+    assert (got.rows, got.distinct_rows) == (4, 3)
