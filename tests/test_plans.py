@@ -18,3 +18,25 @@ def test_fact_plan_is_jvm_only_with_broadcast_lookups(spark, data_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # The feed scans read only the columns the fact needs.
     assert "source_file" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_top_products_limit_each_group_before_the_shuffle(spark, data_dir):
+    from salesmart.operators import reports
+    from salesmart.plans import queries
+    _, fact = queries.stored_backfill(spark, f"{data_dir}/sf0.001")
+    plan = plan_text(reports.top_products(fact))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_duplicate_report_shuffles_fingerprints_only(spark, data_dir):
+    from salesmart.operators import quality
+    root = f"{data_dir}/sf0.001"
+    plan = plan_text(quality.duplicate_rows_report({"erp": tables.erp_feed(spark, root, False)}))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("_ha" in line and "_hb" in line and "country" not in line for line in exchanges)
+
+
+def test_fact_month_read_touches_one_partition(spark, data_dir):
+    from salesmart.plans import queries
+    plan = plan_text(queries.scan_fact_month(spark, f"{data_dir}/sf0.001"))
+    assert "PartitionFilters: [isnotnull(month_id" in plan and "(month_id#" in plan and "= 26)" in plan
