@@ -148,7 +148,8 @@ def read_lake(spark: SparkSession, root: str, schema: StructType, period: str |
     With ``period`` the partition filter prunes every other month's folder.
     """
     full = StructType([*schema.fields, StructField(period_column, StringType())])
-    df = spark.read.schema(full).options(**_CSV_READ_OPTIONS).option("header", "true").csv(root)
+    df = (spark.read.schema(full).options(**_CSV_READ_OPTIONS).option("header", "true")
+          .option("enforceSchema", "false").csv(root))
     if period is not None:
         df = df.where(F.col(period_column) == F.lit(period))
     return df
