@@ -18,6 +18,7 @@ from salesmart.functions.months import period_key
 from salesmart.operators.aggregate import attach_month_id, monthly_totals
 from salesmart.operators.dimensions import dim_product, dim_region, month_calendar
 from salesmart.operators.metrics import advance_metrics, project_fact, with_metrics
+from salesmart.operators.quality import erp_rejects
 from salesmart.operators.resolve import feed_rows, resolve_erp
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
 from salesmart.sources.lake import read_csv_tree, read_lake, write_by_period
@@ -86,11 +87,22 @@ def sales_fact(erp: DataFrame, market: DataFrame, dims: Dimensions,
     return fact
 
 
+QUARANTINE = "erp_rejects"
+
+
 def backfill(spark: SparkSession, erp: DataFrame, market: DataFrame, product_extract: DataFrame,
-             region_extract: DataFrame, store: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Build the dimensions, then write the whole fact table; return it read back."""
+             region_extract: DataFrame, store: str, settings: Settings = DEFAULT_SETTINGS,
+             quarantine: bool = False) -> DataFrame:
+    """Build the dimensions, then write the whole fact table; return it read back.
+
+    With ``quarantine`` the ERP rows that cannot reach the fact table are
+    written, with their reason, to the ``erp_rejects`` table beside it; ``erp``
+    must then carry ``source_file``.
+    """
     dims = build_dimensions(spark, product_extract, region_extract, store, settings)
     write_fact(sales_fact(erp, market, dims), store)
+    if quarantine:
+        replace_table(erp_rejects(erp, dims.product, dims.region, dims.month), store, QUARANTINE)
     return read_fact(spark, store)
 
 

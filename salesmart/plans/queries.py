@@ -318,12 +318,12 @@ def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- quality
 
 def erp_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """ERP rows that cannot reach the fact table, written to a quarantine table."""
-    dims = _dims(spark, root)
-    rejects = quality.erp_rejects(_erp(spark, root, True), dims.product, dims.region, dims.month)
-    store = scratch_path(spark, "quarantine")
-    replace_table(rejects, store, "erp_rejects")
-    return read_table(spark, store, "erp_rejects")
+    """ERP rows that cannot reach the fact table, from the quarantine table the
+    fact load writes beside the fact table."""
+    store = scratch_path(spark, "warehouse")
+    jobs.backfill(spark, _erp(spark, root, True), _market(spark, root), tables.product_extract(spark, root),
+                  tables.region_extract(spark, root), store, SETTINGS, quarantine=True)
+    return read_table(spark, store, jobs.QUARANTINE)
 
 
 def unresolved_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
