@@ -41,17 +41,25 @@ class Landing:
     and market files (with a header, any ``.csv``), at any depth.
 
     With ``keep_empty_text`` a quoted empty field is read as empty text and
-    only a bare empty field as null; otherwise both read as null."""
+    only a bare empty field as null; otherwise both read as null.
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    drained in several batches of bounded size (availableNow still takes
+    every file); files are taken oldest first."""
 
     erp_root: str
     market_root: str
     erp_prefix: str = "erpsales"
     keep_empty_text: bool = True
+    max_files_per_trigger: int = 1000
+
+    def options(self) -> dict[str, str]:
+        return {"maxFilesPerTrigger": str(self.max_files_per_trigger), "latestFirst": "false",
+                **empty_text_option(self.keep_empty_text)}
 
 
 def erp_stream(spark: SparkSession, landing: Landing) -> DataFrame:
     stream = (spark.readStream.schema(ERP_EXPORT_SCHEMA)
-              .options(**empty_text_option(landing.keep_empty_text))
+              .options(**landing.options())
               .option("header", "false").option("escape", '"')
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", case_insensitive_glob(landing.erp_prefix))
@@ -63,7 +71,7 @@ def erp_stream(spark: SparkSession, landing: Landing) -> DataFrame:
 
 def market_stream(spark: SparkSession, landing: Landing) -> DataFrame:
     stream = (spark.readStream.schema(MARKET_EXPORT_SCHEMA)
-              .options(**empty_text_option(landing.keep_empty_text))
+              .options(**landing.options())
               .option("header", "true").option("enforceSchema", "false").option("escape", '"')
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", CSV_NAME_GLOB)

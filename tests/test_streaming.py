@@ -24,7 +24,7 @@ def put(root, rel, text):
 
 
 def build(spark, root):
-    landing = Landing(erp_root=f"{root}/erp", market_root=f"{root}/market")
+    landing = Landing(erp_root=f"{root}/erp", market_root=f"{root}/market", max_files_per_trigger=1)
     os.makedirs(landing.erp_root)
     os.makedirs(landing.market_root)
     product = spark.createDataFrame([(1, "Regular", "Tea Mint", "Tea Mint", "Own"),
