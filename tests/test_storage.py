@@ -133,3 +133,30 @@ def test_monthly_load_needs_input_and_equals_backfill(spark, scratch):
     assert sorted(map(tuple, read_fact(spark, store).collect())) == sorted(map(tuple, backfilled.collect()))
     inf_row = [r for r in read_fact(spark, store).collect() if r.product_id == 3 and r.month_id == 27][0]
     assert inf_row.mom_pct == -100.0
+
+
+def test_load_range_retries_a_failed_month_once(spark, monkeypatch):
+    calls = []
+
+    def flaky(spark_, period, lake, store, settings):
+        calls.append(period)
+        if calls.count(period) == 1 and period == "201903":
+            raise RuntimeError("lost executor")   # made up for the test
+        return None
+
+    monkeypatch.setattr(jobs, "load_month", flaky)
+    monkeypatch.setattr(jobs, "read_fact", lambda spark_, store: "fact")
+    assert jobs.load_months(spark, ["201902", "201903", "201904"], "lake", "store") == "fact"
+    assert calls == ["201902", "201903", "201903", "201904"]
+
+
+def test_command_line_backfill_and_query(spark, data_dir, scratch):
+    from salesmart.__main__ import main
+    root = f"{data_dir}/sf0.001"
+    assert main(["backfill", "--tables", root, "--store", f"{scratch}/store", "--quarantine"]) == 0
+    assert read_fact(spark, f"{scratch}/store").count() > 0
+    assert spark.read.parquet(f"{scratch}/store/erp_rejects").count() > 0
+    assert main(["query", "period_grid", "--tables", root, "--out", f"{scratch}/grid"]) == 0
+    assert spark.read.parquet(f"{scratch}/grid").count() > 0
+    assert main(["query", "no_such_query", "--tables", root, "--out", f"{scratch}/x"]) == 2
+    assert main(["query", "pct_change", "--tables", root, "--out", f"{scratch}/x"]) == 2   # a column function
