@@ -160,3 +160,16 @@ def test_command_line_backfill_and_query(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/grid").count() > 0
     assert main(["query", "no_such_query", "--tables", root, "--out", f"{scratch}/x"]) == 2
     assert main(["query", "pct_change", "--tables", root, "--out", f"{scratch}/x"]) == 2   # a column function
+
+
+def test_landing_fails_on_an_unknown_month_and_drops_null_months(spark, scratch):
+    source, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
+    put(source, "2019/erpsales_201901.csv", "2019,jan,A,Regular,Mint,,MINT,Tea,5\n,Jan,A,Regular,Mint,,MINT,Tea,6\n")
+    put(source, "2019/ERPSALES_201902.txt", "2019,FEB,A,Regular,Mint,N,MINT,Tea,7\n2019,,A,Regular,Mint,N,MINT,Tea,8\n")
+    landed = jobs.land_feed(spark, source, lake, ERP_EXPORT_SCHEMA, header=False, prefix="erpsales")
+    assert sorted((r.period, r.month_name, r.sales) for r in landed.collect()) == [
+        ("201901", "jan", 5.0), ("201902", "FEB", 7.0)]
+    put(source, "2019/erpsales_201903.csv", "2019,Ene,A,Regular,Mint,,MINT,Tea,9\n")
+    with pytest.raises(Exception):
+        jobs.land_feed(spark, source, os.path.join(scratch, "lake2"), ERP_EXPORT_SCHEMA, header=False,
+                       prefix="erpsales")
