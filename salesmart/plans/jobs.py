@@ -88,6 +88,7 @@ def sales_fact(erp: DataFrame, market: DataFrame, dims: Dimensions,
 
 
 QUARANTINE = "erp_rejects"
+MONTHLY_QUARANTINE = "erp_rejects_by_period"
 
 
 def backfill(spark: SparkSession, erp: DataFrame, market: DataFrame, product_extract: DataFrame,
@@ -119,10 +120,10 @@ class NoInputFiles(FileNotFoundError):
 
 
 def _read_period_folder(spark: SparkSession, feed_lake: str, schema: StructType,
-                        period: str) -> DataFrame | None:
+                        period: str, with_source_file: bool = False) -> DataFrame | None:
     try:
         df = read_csv_tree(spark, f"{feed_lake.rstrip('/')}/period={period}", schema,
-                           with_source_file=False)
+                           with_source_file=with_source_file)
         df.schema  # resolves the path now, so a missing folder is reported here
         return df
     except Exception as err:
@@ -133,18 +134,21 @@ def _read_period_folder(spark: SparkSession, feed_lake: str, schema: StructType,
 
 def load_month(spark: SparkSession, run_period: str, lake: str, store: str,
                settings: Settings = DEFAULT_SETTINGS, mode: str = "replace_months",
-               allow_missing: bool = False) -> DataFrame:
+               allow_missing: bool = False, quarantine: bool = False) -> DataFrame:
     """Load the month before ``run_period`` into the fact table.
 
     Reads only that month's lake folders, rejects rows whose own month is a
     different one, rolls YTD and MoM forward from the stored previous month
     (January restarts both without reading it) and replaces the month in the
-    fact table. Returns the month's stored rows.
+    fact table. With ``quarantine`` the month's ERP rows that cannot reach the
+    fact table are written, with their reason, to ``erp_rejects_by_period``
+    beside it, replacing that month's earlier rejects. Returns the month's
+    stored fact rows.
     """
     target = previous_period_of(run_period)
     year, month = int(target[:4]), int(target[4:])
     month_id = settings.month_id(year, month)
-    erp = _read_period_folder(spark, f"{lake}/erp", ERP_EXPORT_SCHEMA, target)
+    erp = _read_period_folder(spark, f"{lake}/erp", ERP_EXPORT_SCHEMA, target, with_source_file=quarantine)
     market = _read_period_folder(spark, f"{lake}/market", MARKET_EXPORT_SCHEMA, target)
     if erp is None and market is None and not allow_missing:
         raise NoInputFiles(f"no lake files for period {target} in either feed")
@@ -164,6 +168,13 @@ def load_month(spark: SparkSession, run_period: str, lake: str, store: str,
         stored = read_fact_month(spark, store, month_id - 1)
     fact = project_fact(advance_metrics(current, stored))
     write_fact(fact, store, mode=mode, clear_months=[month_id] if mode != "append" else ())
+    if quarantine:
+        if "source_file" not in erp.columns:
+            erp = erp.withColumn("source_file", F.lit(None).cast("string"))
+        rejects = erp_rejects(own_month(erp), dims.product, dims.region, dims.month)
+        (rejects.withColumn("period", F.lit(target)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period")
+         .parquet(f"{store.rstrip('/')}/{MONTHLY_QUARANTINE}"))
     return read_fact_month(spark, store, month_id)
 
 

@@ -105,6 +105,7 @@ def test_monthly_load_needs_input_and_equals_backfill(spark, scratch):
     lake, store = os.path.join(scratch, "lake"), os.path.join(scratch, "store")
     erp_rows = [(2019, "Jan", "A", "Regular", "Mint", None, "MINT", "Tea", 10.0),
                 (2019, "Feb", "A", "Regular", "Mint", None, "MINT", "Tea", 15.0),
+                (2019, "Feb", "A", "Regular", "Lime", None, "LIME", "Tea", 1.0),
                 (2019, "Mar", "A", "Regular", "Mint", None, "MINT", "Tea", 12.0)]
     erp = spark.createDataFrame(erp_rows, ERP_EXPORT_SCHEMA)
     market = spark.createDataFrame([(2019, "Feb", 4.0, 10, 3), (2019, "Mar", 0.0, 10, 3)],
@@ -128,9 +129,13 @@ def test_monthly_load_needs_input_and_equals_backfill(spark, scratch):
     loaded = jobs.load_months(spark, ["201902", "201903", "201904"], lake, store, settings)
     backfilled = jobs.sales_fact(erp, market, dims)
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, backfilled.collect()))
-    # A rerun of a month changes nothing.
-    jobs.load_month(spark, "201903", lake, store, settings)
+    # A rerun of a month changes nothing; with quarantine it records the month's rejects once.
+    jobs.load_month(spark, "201903", lake, store, settings, quarantine=True)
+    jobs.load_month(spark, "201903", lake, store, settings, quarantine=True)
     assert sorted(map(tuple, read_fact(spark, store).collect())) == sorted(map(tuple, backfilled.collect()))
+    rejects = spark.read.parquet(os.path.join(store, jobs.MONTHLY_QUARANTINE)).collect()
+    assert [(str(r.period), r.flavor, r.reason) for r in rejects] == [("201902", "Lime", "no_product")]
+    assert rejects[0].source_file.startswith("part-")
     inf_row = [r for r in read_fact(spark, store).collect() if r.product_id == 3 and r.month_id == 27][0]
     assert inf_row.mom_pct == -100.0
 
