@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--lake", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--run-period", action="append", required=True)
+    p.add_argument("--quarantine", action="store_true")
     p = sub.add_parser("land")
     p.add_argument("--source", required=True)
     p.add_argument("--lake", required=True)
@@ -84,7 +85,8 @@ def main(argv: list[str] | None = None) -> int:
                       tables.product_extract(spark, args.tables), tables.region_extract(spark, args.tables),
                       args.store, settings, quarantine=args.quarantine)
     elif args.command == "load":
-        jobs.load_months(spark, args.run_period, args.lake, args.store, settings)
+        jobs.load_months(spark, args.run_period, args.lake, args.store, settings,
+                         quarantine=args.quarantine)
     elif args.command == "land":
         schema = ERP_EXPORT_SCHEMA if args.feed == "erp" else MARKET_EXPORT_SCHEMA
         jobs.land_feed(spark, args.source, f"{args.lake.rstrip('/')}/{args.feed}", schema,

@@ -179,14 +179,18 @@ def load_month(spark: SparkSession, run_period: str, lake: str, store: str,
 
 
 def load_months(spark: SparkSession, run_periods: Sequence[str], lake: str, store: str,
-                settings: Settings = DEFAULT_SETTINGS, retries: int = 1) -> DataFrame:
+                settings: Settings = DEFAULT_SETTINGS, retries: int = 1,
+                quarantine: bool = False) -> DataFrame:
     """Run :func:`load_month` for each run period in order, as the monthly
     schedule does. Each month is stored before the next starts; a failed month
     is retried ``retries`` times. Returns the whole fact table."""
     for period in run_periods:
         for attempt in range(retries + 1):
             try:
-                load_month(spark, period, lake, store, settings)
+                if quarantine:
+                    load_month(spark, period, lake, store, settings, quarantine=True)
+                else:
+                    load_month(spark, period, lake, store, settings)
                 break
             except NoInputFiles:
                 raise
