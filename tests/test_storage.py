@@ -178,3 +178,15 @@ def test_landing_fails_on_an_unknown_month_and_drops_null_months(spark, scratch)
     with pytest.raises(Exception):
         jobs.land_feed(spark, source, os.path.join(scratch, "lake2"), ERP_EXPORT_SCHEMA, header=False,
                        prefix="erpsales")
+
+
+def test_monthly_load_reads_only_its_period_folder(spark, scratch):
+    df = spark.createDataFrame([(2019, "Jan", 1.0, 10, 3, "201901"), (2019, "Feb", 2.0, 10, 3, "201902")],
+                               "year int, month_name string, sales double, region_id long, product_id long, "
+                               "period string")
+    write_by_period(df, os.path.join(scratch, "market"))
+    month = jobs._read_period_folder(spark, os.path.join(scratch, "market"), MARKET_EXPORT_SCHEMA, "201902")
+    files = month.inputFiles()
+    assert files and all("/period=201902/" in f for f in files)
+    assert [r.sales for r in month.collect()] == [2.0]
+    assert jobs._read_period_folder(spark, os.path.join(scratch, "market"), MARKET_EXPORT_SCHEMA, "201905") is None
