@@ -104,7 +104,8 @@ class QualityModel:
 
 def features(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs`` and the text statistics ``x`` of every row; null text counts as empty."""
-    docs = docs.select(*[c for c in keep if c != "x"], "text")
+    keep = [c for c in keep if c != "x"]
+    docs = docs.select(*[c for c in keep if c != "text"], "text")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,9 +113,9 @@ def features(docs: DataFrame, keep: list[str]) -> DataFrame:
                 x = text_features(data, offsets)
                 bounds = pa.array(np.arange(end - first + 1) * x.shape[1], pa.int32())
                 rows = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.ListArray.from_arrays(bounds, pa.array(x.ravel()))], [*rows.schema.names[:-1], "x"])
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.ListArray.from_arrays(bounds, pa.array(x.ravel()))], [*keep, "x"])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema[:-1]]
+    schema = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
     return docs.mapInArrow(compute, ", ".join([*schema, "x array<double>"]))
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, mixing, quality, token_files, url_filter, warc
+from salesmart.llm import decontaminate, language_model, mixing, near_dedup, quality, secret_scan, token_files, url_filter, vector_search, warc
 from salesmart.llm.storage import stored
 from salesmart.session import scratch_path
 from salesmart.sources.tables import read_table
@@ -31,6 +31,11 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % divisor, F.lit(0))
 
 
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"), width=2)
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to crawl each page, by the default rules and listed sites."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
@@ -80,3 +85,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the default mix takes of each document."""
     mixed = mixing.mix_sources(read_table(spark, root, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document by a model that never saw the held-out seventh."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scores = language_model.score_documents(docs, docs.where(id_remainder(7) != 2))
+    return scores.withColumn("held_out", id_remainder(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, by patterns and by a network trained on their findings."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.train(docs))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in secret_scan.KINDS[:3]),
+                        F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all."""
+    return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
