@@ -1,3 +1,66 @@
-"""From raw documents to training tokens, in stages that each keep their result."""
+"""From raw documents to training tokens, in stages that each keep their result.
+
+Low-quality documents go, one of each group of near-duplicates stays, passages
+of benchmark items are cut out, sources are mixed to their target weights, and
+the mix is stored as token ids. Every stage but the last returns the columns of
+``documents``; its result is written before the next one reads it.
+"""
 
 from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart.llm import decontaminate, mixing, near_dedup, quality, token_files
+from salesmart.llm.queries import END_ID, default_tokenizer
+from salesmart.llm.storage import stored
+from salesmart.session import scratch_path
+from salesmart.sources.tables import read_table
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality model, trained on all labelled ones, takes for good rather than bad."""
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").where("quality is not null").distinct()
+    labelled = quality.features(docs.select("doc_id", "text").join(labels, "doc_id"), ["quality"])
+    model = quality.train(stored(labelled, "labelled-features"))
+    return quality.scored(quality.features(docs, docs.columns), model).where("score >= 0.5").select(docs.columns)
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group that shares at least 80 percent of its five-word shingles."""
+    return near_dedup.drop_near_duplicates(docs)
+
+
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of benchmark items; those that mostly consist of them go."""
+    return decontaminate.remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as their source's target weight asks for."""
+    mixed = mixing.mix_sources(docs).where("repeats > 0")
+    return mixed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
+
+
+def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of all documents, read from the files they are stored in."""
+    path = scratch_path(spark, "corpus-tokens")
+    token_files.write_token_files(docs, path, default_tokenizer(), END_ID)
+    return token_files.read_token_files(spark, path)
+
+
+STAGES = [
+    ("quality classifier", drop_low_quality),
+    ("near-duplicates", drop_copies),
+    ("benchmark decontamination", cut_benchmark_passages),
+    ("source mixing", mix),
+    ("token files", store_tokens),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the table ``documents`` in ``sf_dir``."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
