@@ -7,10 +7,10 @@ documents that agree in all registers of some band are compared: the registers
 first, by the joint likelihood of their similarity, and what this cannot rule
 out by the full sets.
 
-Equal sets are one node of the graph of links. In each bucket of a band all
-nodes are compared with one centre. Only where this leaves a bucket in several
-pieces are the others compared too, in blocks, and only across the pieces. So
-large groups of copies cost no more than their size.
+Equal sets are one node of the graph of links. The nodes of a band's bucket
+form a group around one centre and are compared with it. Only where this leaves
+a group in several pieces are nodes outside the centre's piece compared with
+the others too. So large groups of copies cost no more than their size.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import possible_keys
 from salesmart.llm.components import connected_components
 from salesmart.llm.storage import stored
 from salesmart.llm.words import SPACED, hash_words, mix, text_blocks
@@ -34,8 +35,8 @@ REGISTERS, BAND = 96, 4
 BASE, RATE, LIMIT = 1.001, 20.0, (1 << 16) - 1
 #: Log-likelihood ratio beyond which registers rule out a similarity; about one link in a million exceeds it.
 MARGIN = 12.0
-#: Nodes of a bucket that are compared at a time.
-BLOCK = 256
+#: Shingles of a group's members that a task holds at a time, on either side.
+BLOCK = 1 << 20
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)).reshape(2, -1)
 _SEEDS[1] |= np.uint64(1)
@@ -84,10 +85,6 @@ def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     all with that at the best one allowed.
     """
     greater, less = (a > b).sum(axis=-1), (a < b).sum(axis=-1)
-    return _likely(greater, less, size_a, size_b, similarity)
-
-
-def _likely(greater: np.ndarray, less: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
     u = size_a / (size_a + size_b)
     chance = lambda x: np.maximum(-np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE), 1e-9)
     equal = REGISTERS - greater - less
@@ -128,11 +125,11 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """The full shingle set of each document as ``node`` and ``shingles``."""
+    """The full shingle set of each document as ``doc_id``, ``node`` and ``shingles``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column("text")):
+            for first, end, data, offsets in text_blocks(batch.column("text")):
                 values, bounds = shingles(data, offsets, width)
                 sizes = np.diff(bounds)
                 node = np.zeros(len(sizes), np.uint64)
@@ -140,73 +137,88 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                 if len(full):
                     node[full] = mix(np.add.reduceat(mix(values), bounds[:-1][full]) + sizes[full].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node.view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))], ["node", "shingles"])
+                    [batch.column("doc_id").slice(first, end - first), pa.array(node.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))], ["doc_id", "node", "shingles"])
 
-    return docs.mapInArrow(collect, "node long, shingles array<long>")
+    return docs.mapInArrow(collect, "doc_id long, node long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose full sets are similar enough, stored."""
+def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The rows ``centre, node`` of ``pairs`` whose sketches allow the similarity."""
 
     @F.pandas_udf("boolean")
     def allowed(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=bool)
         registers = [np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b)]
-        return pd.Series(possible(*registers, size_a.to_numpy(float), size_b.to_numpy(float), percent / 100))
+        return pd.Series(possible(*registers, size_a.to_numpy(float), size_b.to_numpy(float), similarity))
 
-    of = lambda name: nodes.select(F.col("node").alias(name), F.col("registers").alias(f"r{name}"), F.col("n_shingles").alias(f"n{name}"), F.col("doc_id").alias(f"d{name}"))
-    likely = stored(pairs.join(of("a"), "a").join(of("b"), "b").where(allowed("ra", "rb", "na", "nb")).select("a", "b", "na", "nb", "da", "db"), "likely-pairs")
-    wanted = likely.select(F.col("da").alias("doc_id")).union(likely.select("db")).distinct()
-    sets = stored(_sets(docs.join(wanted, "doc_id", "left_semi").select("text"), width).dropDuplicates(["node"]), "shingle-sets")
-    of_set = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"s{name}"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return stored(likely.join(of_set("a"), "a").join(of_set("b"), "b")
-                  .where(100 * shared >= percent * (F.col("na") + F.col("nb") - shared)).select("a", "b"), "confirmed-links")
+    of = lambda name, i: nodes.select(F.col("node").alias(name), F.col("registers").alias(f"r{i}"), F.col("n_shingles").alias(f"n{i}"))
+    return pairs.join(of("centre", 0), "centre").join(of("node", 1), "node").where(allowed("r0", "r1", "n0", "n1")).select("centre", "node")
 
 
-def _across_pieces(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of likely similar nodes that share a bucket but no piece.
+def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join different pieces of each group, checked on the full sets.
 
-    ``members`` has ``bucket, n, node, root, n_shingles, registers``. Large
-    buckets are split into blocks, and each pair of blocks is compared in one
-    task at a time, whatever the size of the bucket.
+    ``members`` has ``centre`` (the group), ``node``, ``root`` (its piece so far)
+    and ``few``, which marks the smaller side: every pair with one of these nodes
+    is compared. Both sides are dealt into blocks by size, and each pair of
+    blocks meets in one task, so a large group with a small side costs no more
+    than its size. A task reports one link for any two pieces that it joins.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod("node", blocks).cast("int")
-    dealt = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+    members = members.join(sets, "node")
+    size = lambda side: F.ceil(F.coalesce(F.sum(F.when(side, F.size("shingles") + 100)), F.lit(0)) / BLOCK).cast("int")
+    blocks = stored(members.groupBy("centre").agg(size(~F.col("few")).alias("others"), size(F.col("few")).alias("fews")), "group-blocks")
+    last = F.col("others") + F.col("fews") - 1
+    own = F.when(F.col("few"), F.col("others") + F.pmod("node", "fews")).otherwise(F.pmod("node", "others")).cast("int")
+    dealt = (members.join(blocks, "centre").withColumn("own", own)
+             .withColumn("met", F.explode(F.sequence(F.when(F.col("few"), 0).otherwise(F.col("others")), last)))
+             .select("centre", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "own", "node", "root", "few", "registers", "shingles"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(rows: pd.DataFrame) -> pa.RecordBatch:
-            registers = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(-1, REGISTERS)
-            node, root, size = (rows[c].to_numpy() for c in ("node", "root", "n_shingles"))
-            left, right = [], []
-            for i in range(len(rows) - 1):
-                others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
-                ok = others[possible(registers[i], registers[others], np.full(len(others), float(size[i])), size[others].astype(float), similarity)]
-                left.append(np.full(len(ok), node[i]))
-                right.append(node[ok])
-            empty = [np.empty(0, np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left or empty)), pa.array(np.concatenate(right or empty))], ["a", "b"])
-
-        held = pd.DataFrame()
+        held: list[dict] = []
         for batch in batches:
-            rows = pd.concat([held, batch.to_pandas()], ignore_index=True)
-            keys = rows[["bucket", "low", "high"]]
-            ends = np.flatnonzero((keys != keys.shift(-1)).any(axis=1))
-            at = 0
-            for end in ends[:-1]:
-                yield pairs(rows.iloc[at:end + 1])
-                at = end + 1
-            held = rows.iloc[at:]
-        if len(held):
-            yield pairs(held)
-
-    keys = ["bucket", "low", "high"]
-    found = (dealt.select(*keys, "node", "root", "n_shingles", "registers").repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(compare, "a long, b long"))
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            shared = batch.column("shingles")
+            bounds, values = shared.offsets.to_numpy(), shared.values.to_numpy().view(np.uint64)
+            columns = [batch.column(c).to_pylist() for c in ("centre", "low", "high", "own", "node", "root", "few", "registers")]
+            for i, (*key, block, node, root, few, registers) in enumerate(zip(*columns, strict=True)):
+                if held and held[0]["key"] != key:
+                    yield _links_of(held, percent)
+                    held = []
+                held.append({"key": key, "own": block, "node": node, "root": root, "few": few, "registers": registers, "set": values[bounds[i]:bounds[i + 1]].copy()})
+        if held:
+            yield _links_of(held, percent)
+
+    keys = ["centre", "low", "high"]
+    return stored(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long"), "links-found")
+
+
+def _links_of(rows: list[dict], percent: int) -> pa.RecordBatch:
+    """Links between the pieces of one task's group, at most one for any two."""
+    rows.sort(key=lambda r: (not r["few"], r["node"]))
+    registers = np.frombuffer(b"".join(r["registers"] for r in rows), np.uint16).reshape(-1, REGISTERS)
+    node, root, own = (np.array([r[c] for r in rows], np.int64) for c in ("node", "root", "own"))
+    sizes = np.array([len(r["set"]) for r in rows])
+    within = rows[0]["key"][1] == rows[0]["key"][2]
+    links = []
+    for i in range(sum(r["few"] for r in rows)):
+        later = np.arange(i + 1, len(rows))
+        later = later[(root[later] != root[i]) & (within | (own[later] != own[i]))]
+        later = later[possible(registers[i], registers[later], np.full(len(later), float(sizes[i])), sizes[later].astype(float), percent / 100)]
+        for at in range(0, len(later), 64):
+            part = later[at:at + 64]
+            part = part[root[part] != root[i]]
+            if not len(part):
+                continue
+            joined = np.concatenate([rows[j]["set"] for j in part])
+            slot = np.minimum(np.searchsorted(rows[i]["set"], joined), sizes[i] - 1)
+            shared = np.add.reduceat((rows[i]["set"][slot] == joined).astype(np.int64), np.concatenate(([0], np.cumsum(sizes[part])[:-1])))
+            for j in part[100 * shared >= percent * (sizes[i] + sizes[part] - shared)]:
+                if root[j] != root[i]:
+                    links.append((node[i], node[j]))
+                    root[root == root[j]] = root[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -228,16 +240,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     in_bucket = nodes.select("node", F.explode("bands").alias("bucket"))
     centres = stored(in_bucket.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1"), "bucket-centres")
     shared = stored(in_bucket.join(centres, "bucket"), "shared-buckets")
-    first = shared.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = _confirmed(first, nodes, docs, width, percent)
-
+    met = stored(shared.where("node <> centre").select("centre", "node").distinct(), "met-centres")
+    wanted = nodes.join(met.select("node").union(met.select("centre")).distinct(), "node").select(F.col("doc_id").alias("key"))
+    sets = stored(_sets(docs.where(possible_keys(stored(wanted, "compared-ids"))("doc_id")), width).join(nodes.select("node", "doc_id", "registers"), ["node", "doc_id"])
+                  .select("node", "registers", "shingles"), "shingle-sets")
+
+    # First every node with its centres, then what this left apart.
+    likely = stored(_likely(met, nodes, percent / 100), "likely-pairs")
+    centres = likely.select("centre", F.col("centre").alias("node"), F.lit(True).alias("few")).distinct()
+    links = _linked(likely.withColumn("few", F.lit(False)).union(centres).withColumn("root", F.col("node")), sets, percent)
     pieces = connected_components(links)
-    placed = shared.where("n > 2").join(pieces, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = stored(placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket"), "split-buckets")
+    placed = met.union(met.select("centre", F.col("centre").alias("node")).distinct()).join(pieces, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = F.max(F.when(F.col("node") == F.col("centre"), F.col("root"))).alias("main")
+    split = stored(placed.groupBy("centre").agg(main, F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("n > 2 and low <> high").select("centre", "main"), "split-groups")
     if not split.isEmpty():
-        members = placed.join(split, "bucket").select("bucket", "n", "node", "root").join(nodes.select("node", "n_shingles", "registers"), "node")
-        rest = _across_pieces(members, percent / 100).join(first, ["a", "b"], "left_anti")
-        links = links.union(_confirmed(rest, nodes, docs, width, percent))
+        links = links.union(_linked(placed.join(split, "centre").withColumn("few", F.col("root") != F.col("main")).select("centre", "node", "few", "root"), sets, percent))
         pieces = connected_components(links)
 
     group = nodes.select("node", "doc_id").join(pieces, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -8,14 +8,10 @@ hash join, which removes the filter's false positives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import possible_keys
 from salesmart.llm.storage import stored
 
 RULE_SCHEMA = "rule string, verdict string"
@@ -24,10 +20,6 @@ RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 #: Sites of gambling and pill advertisers, blocked where no rule applies.
 LISTED_URLS = ["http://casino-win.example.com/", "http://free-bets.example.com/", "http://cheap-pills.example.com/"]
 
-#: Odd multipliers that choose one bit in each of the eight words of a block.
-_SALTS = np.array([0x47B6137B, 0x44974D91, 0x8824AD5B, 0xA2B7289D, 0x705495C7, 0x2DF1424B, 0x9EFC4947, 0x5C6BFB31], np.uint32)
-#: The filter has at most this many blocks of 32 bytes, whatever the lists' length.
-MAX_BLOCKS = 1 << 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,39 +36,6 @@ def url_parts(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1))
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    low = hashes.astype(np.uint64).astype(np.uint32)
-    return np.uint32(1) << ((low[:, None] * _SALTS) >> np.uint32(27))
-
-
-def _blocks(hashes: np.ndarray, n: int) -> np.ndarray:
-    return (hashes.astype(np.uint64) >> np.uint64(32)).astype(np.int64) % n
-
-
-def bloom_filter(keys: DataFrame, max_blocks: int = MAX_BLOCKS) -> np.ndarray:
-    """A blocked Bloom filter, ``blocks x 8`` words, of the column ``key``.
-
-    Spark builds it block by block; only the finished blocks, at most
-    ``max_blocks``, reach the driver. Longer lists raise the share of false
-    positives instead of the filter's size.
-    """
-    n = int(min(max(keys.count() // 16, 1), max_blocks))
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            h = batch.column(0).to_numpy()
-            words = _bits(h)
-            columns = [pa.array(_blocks(h, n))] + [pa.array(words[:, i].astype(np.int64)) for i in range(8)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", *(f"w{i}" for i in range(8))])
-
-    schema = "block long, " + ", ".join(f"w{i} long" for i in range(8))
-    rows = (keys.select(F.xxhash64("key").alias("h")).mapInArrow(partial, schema)
-            .groupBy("block").agg(*(F.bit_or(f"w{i}").alias(f"w{i}") for i in range(8))).toPandas())
-    table = np.zeros((n, 8), np.uint32)
-    table[rows["block"].to_numpy()] = rows.iloc[:, 1:].to_numpy().astype(np.uint32)
-    return table
-
-
 def _entries(spark: SparkSession, rules: DataFrame, listed: DataFrame) -> DataFrame:
     """Both lists as ``key, labels, length, rule, verdict``; listed URLs have no rule name."""
     host = F.substring_index("rule", "/", 1)
@@ -109,21 +68,14 @@ def filter_urls(pages: DataFrame, rules: DataFrame | None = None, listed: DataFr
     if not shapes:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
 
-    table = spark.sparkContext.broadcast(bloom_filter(entries))
-
-    @F.pandas_udf("boolean")
-    def possible(hashes: pd.Series) -> pd.Series:
-        h, words = hashes.to_numpy(), table.value
-        bits = _bits(h)
-        return pd.Series(((words[_blocks(h, len(words))] & bits) == bits).all(axis=1))
-
+    possible = possible_keys(entries)
     # One key per shape of entry: so many labels of the host, so many characters of the path.
     keys = [F.when((F.length("path") >= length) & (F.size(F.split("host", "\\.", labels + 1)) >= labels),
                    F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length)))
             for labels, length in shapes]
     hits = (pages.select("host", "path").where("host <> ''").distinct()
             .withColumn("key", F.explode(F.array_compact(F.array(*keys))))
-            .where(possible(F.xxhash64("key")))
+            .where(possible("key"))
             .join(entries.select("key", "rule", "verdict"), "key"))
     best = F.max_by(F.struct("rule", "verdict"), F.struct(
         F.col("rule").isNotNull(), F.coalesce(F.length("rule"), F.lit(0)), F.col("verdict") == "block"))

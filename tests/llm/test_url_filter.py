@@ -2,7 +2,8 @@
 
 import re
 
-from salesmart.llm.url_filter import bloom_filter, filter_urls
+from salesmart.llm.bloom import bloom_filter
+from salesmart.llm.url_filter import filter_urls
 
 from tests.llm.conftest import LETTERS
 
