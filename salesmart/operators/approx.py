@@ -4,12 +4,8 @@ quantiles, heavy hitters and a sampled estimate of monthly totals.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from salesmart.functions.metrics import missing_as_null
 
@@ -31,53 +27,20 @@ def approx_sales_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("_q")[2].alias("q75"), "rows")
 
 
-_SUMMARY_SCHEMA = StructType([StructField("item", LongType()), StructField("count", LongType()),
-                              StructField("rows", LongType())])
-
-
-def _misra_gries(counters: int):
-    """Per-partition frequent-items summary with at most ``counters`` entries.
-
-    Each Arrow batch is counted with pandas, merged into the running summary,
-    and when more than ``counters`` items remain, the (counters+1)-th largest
-    count is subtracted from all and non-positive entries dropped. Every
-    estimate is low by at most rows / (counters + 1).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            items = batch["item"]
-            rows += len(items)
-            summary = summary.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"item": pd.array(summary.index, dtype="Int64"),
-                            "count": summary.values.astype("int64"), "rows": 0})
-        # One extra row without an item carries the partition's row count.
-        total = pd.DataFrame({"item": pd.array([None], dtype="Int64"), "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
-
-
 def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, slack: float = 0.05,
-                  counters: int = 4_000) -> DataFrame:
+                  counters: int = 10_000) -> DataFrame:
     """Items holding at least ``share`` of the rows, in one bounded-memory pass.
 
-    Partitions are summarised independently (``counters`` entries each) and
-    the summaries summed, so estimates are low by at most N / (counters + 1)
-    in total. Items whose estimate reaches ``share * (1 - slack)`` of N are
-    reported; with the default counters that keeps every item at ``share``
-    and none below ``share * (1 - 2 * slack)``.
+    A frequent-items sketch of ``counters`` entries and the number of rows come
+    from a single aggregate. Items whose estimated count reaches
+    ``share * (1 - slack)`` of all rows are reported.
     """
-    items = rows.where(F.col(column).isNotNull()).select(F.col(column).cast("long").alias("item"))
-    summaries = items.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    total_rows = merged.where(F.col("item").isNull()).agg(F.sum("rows")).scalar()
-    return (merged.where(F.col("item").isNotNull()
-                         & (F.col("count") >= total_rows * F.lit(share * (1 - slack))))
-            .select(F.col("item").alias(column), F.col("count").cast(DoubleType()).alias("rows_est")))
+    most = int(1 / (share * (1 - slack))) + 1
+    items = rows.where(F.col(column).isNotNull())
+    summary = items.agg(F.call_function("approx_top_k", F.col(column), F.lit(min(most, counters)), F.lit(counters)).alias("top"), F.count("*").alias("rows"))
+    return (summary.select("rows", F.explode("top").alias("hit"))
+            .where(F.col("hit.count") >= F.col("rows") * (share * (1 - slack)))
+            .select(F.col("hit.item").alias(column), F.col("hit.count").cast("double").alias("rows_est")))
 
 
 def sampled_monthly_totals(rows: DataFrame, calendar: DataFrame, fraction: float = 0.01,

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -116,25 +118,29 @@ def previous_period_of(period: str) -> str:
 
 
 class NoInputFiles(FileNotFoundError):
-    """Neither feed has a lake folder for the month being loaded."""
-
-
-def _read_period_folder(spark: SparkSession, feed_lake: str, schema: StructType,
-                        period: str, with_source_file: bool = False) -> DataFrame | None:
-    try:
-        df = read_csv_tree(spark, f"{feed_lake.rstrip('/')}/period={period}", schema,
-                           with_source_file=with_source_file)
-        df.schema  # resolves the path now, so a missing folder is reported here
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+    """Neither feed has a lake file for the month being loaded."""
+
+
+def _read_period_folder(spark: SparkSession, feed_lake: str, schema: StructType, period: str,
+                        with_source_file: bool = False, null_tokens: Iterable[str] = ()) -> DataFrame | None:
+    """The files directly inside the month's folder, ``period=yyyyMM`` or ``yyyyMM``; None without any."""
+    found = []
+    for folder in (f"period={period}", period):
+        try:
+            df = read_csv_tree(spark, f"{feed_lake.rstrip('/')}/{folder}", schema, recursive=False,
+                               with_source_file=with_source_file, null_tokens=null_tokens)
+            if df.inputFiles():
+                found.append(df)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reduce(DataFrame.unionByName, found) if found else None
 
 
 def load_month(spark: SparkSession, run_period: str, lake: str, store: str,
                settings: Settings = DEFAULT_SETTINGS, mode: str = "replace_months",
-               allow_missing: bool = False, quarantine: bool = False) -> DataFrame:
+               allow_missing: bool = False, quarantine: bool = False,
+               null_tokens: Iterable[str] = ()) -> DataFrame:
     """Load the month before ``run_period`` into the fact table.
 
     Reads only that month's lake folders, rejects rows whose own month is a
@@ -142,14 +148,16 @@ def load_month(spark: SparkSession, run_period: str, lake: str, store: str,
     (January restarts both without reading it) and replaces the month in the
     fact table. With ``quarantine`` the month's ERP rows that cannot reach the
     fact table are written, with their reason, to ``erp_rejects_by_period``
-    beside it, replacing that month's earlier rejects. Returns the month's
+    beside it, replacing that month's earlier rejects. ``null_tokens`` are texts
+    such as ``NA`` that stand for missing values. Without a file for the month in
+    either feed the load fails and the stored month stays. Returns the month's
     stored fact rows.
     """
     target = previous_period_of(run_period)
     year, month = int(target[:4]), int(target[4:])
     month_id = settings.month_id(year, month)
-    erp = _read_period_folder(spark, f"{lake}/erp", ERP_EXPORT_SCHEMA, target, with_source_file=quarantine)
-    market = _read_period_folder(spark, f"{lake}/market", MARKET_EXPORT_SCHEMA, target)
+    erp = _read_period_folder(spark, f"{lake}/erp", ERP_EXPORT_SCHEMA, target, quarantine, null_tokens)
+    market = _read_period_folder(spark, f"{lake}/market", MARKET_EXPORT_SCHEMA, target, null_tokens=null_tokens)
     if erp is None and market is None and not allow_missing:
         raise NoInputFiles(f"no lake files for period {target} in either feed")
     if erp is None:
@@ -201,7 +209,7 @@ def load_months(spark: SparkSession, run_periods: Sequence[str], lake: str, stor
 
 
 def land_feed(spark: SparkSession, source: str, lake: str, schema: StructType, *,
-              header: bool, prefix: str | None = None) -> DataFrame:
+              header: bool, prefix: str | None = None, null_tokens: Iterable[str] = ()) -> DataFrame:
     """Land a raw export tree into ``lake`` with one CSV folder per month.
 
     Files are chosen by name prefix (any extension) or else by a ``.csv``
@@ -209,7 +217,7 @@ def land_feed(spark: SparkSession, source: str, lake: str, schema: StructType, *
     filed under its own month, whatever folder it came from. Only the months
     present are overwritten. Returns the landed rows read back.
     """
-    raw = read_csv_tree(spark, source, schema, header=header, prefix=prefix, with_source_file=False)
+    raw = read_csv_tree(spark, source, schema, header=header, prefix=prefix, null_tokens=null_tokens, with_source_file=False)
     rows = (raw.where(F.col("year").isNotNull() & F.col("month_name").isNotNull())
             .withColumn("period", period_key("year", "month_name")))
     write_by_period(rows, lake)

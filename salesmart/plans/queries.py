@@ -410,7 +410,7 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_hitters(kept, "product_id", share=0.01)
 
 
-def sampled_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
+def sampled_sales_estimate(spark: SparkSession, root: str, seed: int | None = None) -> DataFrame:
     dims = _dims(spark, root)
     rows = resolve.drop_unresolved(_union(spark, root, dims))
-    return approx.sampled_monthly_totals(rows, dims.month, fraction=0.01)
+    return approx.sampled_monthly_totals(rows, dims.month, fraction=0.01, seed=seed)

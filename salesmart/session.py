@@ -19,7 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is read first; failing that, the folder already
     given to ``SparkContext.setCheckpointDir``. Only when neither exists is a
-    temporary folder created and registered for ``DataFrame.checkpoint``.
+    temporary folder created and registered for ``DataFrame.checkpoint``, and
+    only if driver and executors are one process; on a cluster this is an error.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     context = spark.sparkContext
@@ -30,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError(f"{CHECKPOINT_DIR_CONF} must name a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
     context.setCheckpointDir(root)
     return root

@@ -8,6 +8,7 @@ types from a declared schema instead of inferring them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,7 @@ def read_csv_tree(
     prefix: str | None = None,
     null_tokens: Iterable[str] = (),
     with_source_file: bool = True,
+    recursive: bool = True,
 ) -> DataFrame:
     """Read CSV files at any depth under ``root`` with a declared schema.
 
@@ -80,27 +82,29 @@ def read_csv_tree(
     * With ``period``, only files lying directly inside a folder whose path
       ends with that text are read; the filter on the file path is applied
       while listing, so other months' files are never opened.
-    * ``null_tokens`` lists extra texts (such as ``NA``) read as null in text
-      columns; an empty field is always null.
+    * ``null_tokens`` lists extra texts (such as ``NA``) read as null in every
+      column; an empty field is always null.
+    * Without ``recursive`` only files directly inside ``root`` are read.
     * ``source_file`` is the file's path relative to ``root``.
     """
+    tokens = list(null_tokens)
+    # Tokens can stand in number columns too, so those are read as text first.
+    read_as = StructType([StructField(f.name, StringType()) for f in schema.fields]) if tokens else schema
     reader = (
-        spark.read.schema(schema)
+        spark.read.schema(read_as)
         .options(**_CSV_READ_OPTIONS)
         .option("header", str(header).lower())
         .option("enforceSchema", "false" if header else "true")
-        .option("recursiveFileLookup", "true")
+        .option("recursiveFileLookup", str(recursive).lower())
         .option("pathGlobFilter", case_insensitive_glob(prefix) if prefix else CSV_NAME_GLOB)
     )
     df = reader.csv(root)
     path = F.col("_metadata.file_path")
     if period is not None:
         df = df.where(path.rlike(f"{_regex_quote(period)}/[^/]+$"))
-    tokens = list(null_tokens)
     if tokens:
         df = df.select(*[
-            F.when(F.col(f.name).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(f.name)).alias(f.name)
-            if f.dataType.typeName() == "string" else F.col(f.name)
+            F.when(~F.col(f.name).isin(tokens), F.col(f.name)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ] + ([path.alias("_path")] if with_source_file else []))
         path = F.col("_path")
@@ -116,12 +120,19 @@ def _regex_quote(text: str) -> str:
 
 
 def relative_path(file_path, root: str):
-    """The part of a file URI after ``root`` (with or without a scheme)."""
-    bare_root = root.rstrip("/")
-    if "://" in bare_root:
-        bare_root = bare_root.split("://", 1)[1]
-    bare_root = bare_root.lstrip("/")
-    return F.regexp_extract(file_path, "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + _regex_quote(bare_root) + "/(.*)$", 1)
+    """The part of a file's URI after ``root``, decoded.
+
+    Scheme and host are left out on both sides, so a root without them matches
+    the full addresses that Spark reports. A file outside an absolute root is
+    an error; a relative root matches wherever it stands in the path.
+    """
+    place = re.sub("/+", "/", re.sub("^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/")
+    bare = F.regexp_replace(file_path, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(bare, F.lit("+"), F.lit("%2B")))
+    if not place.startswith("/"):
+        return F.substring_index(path, "/" + place.removeprefix("./"), -1)
+    return F.when(path.startswith(place), F.substr(path, F.lit(len(place) + 1))).otherwise(
+        F.raise_error(F.concat(path, F.lit(f" does not lie under {place}"))))
 
 
 def write_by_period(df: DataFrame, root: str, period_column: str = "period") -> None:

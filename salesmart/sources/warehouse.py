@@ -10,10 +10,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_root
 from salesmart.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 FACT_TABLE = "fact_sales"
@@ -78,11 +77,10 @@ def write_fact(
     path = table_path(store, FACT_TABLE)
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
     clear_months = sorted(set(int(m) for m in clear_months))
+    written = Observation()
     if clear_months and mode != "append":
-        # Materialise once (at the fact grain) so that finding the months
-        # written does not recompute the plan that produced them.
-        checkpoint_root(df.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        # The write itself reports its months, so nothing is computed twice.
+        rows = rows.observe(written, F.collect_set("month_id").alias("months"))
     writer = rows.hint("rebalance", "month_id").write.partitionBy("month_id")
     if mode == "append":
         writer.mode("append").parquet(path)
@@ -90,18 +88,13 @@ def write_fact(
     if mode != "replace_months":
         raise ValueError(f"unknown fact write mode: {mode!r}")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    _clear_empty_months(df.sparkSession, path, rows, clear_months)
+    if clear_months:
+        _clear_months(df.sparkSession, path, set(clear_months) - set(written.get["months"]))
 
 
-def _clear_empty_months(spark: SparkSession, path: str, rows: DataFrame,
-                        months: Iterable[int]) -> None:
-    wanted = sorted(set(int(m) for m in months))
-    if not wanted:
-        return
-    stored = read_months_present(spark, path, wanted)
-    written = {r.month_id for r in rows.where(F.col("month_id").isin(wanted))
-               .select("month_id").distinct().collect()}
-    stale = [m for m in stored if m not in written]
+def _clear_months(spark: SparkSession, path: str, months: Iterable[int]) -> None:
+    """Empty those of ``months`` that hold stored rows."""
+    stale = read_months_present(spark, path, months)
     if not stale:
         return
     # A static-partition overwrite with no rows empties a month. It needs the
@@ -109,7 +102,8 @@ def _clear_empty_months(spark: SparkSession, path: str, rows: DataFrame,
     name = f"salesmart_fact_{uuid.uuid4().hex[:12]}"
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
                         for f in FACT_SCHEMA.fields if f.name != "month_id")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         for month in stale:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,6 @@ from salesmart.operators.metrics import with_metrics
 from salesmart.operators.sizing import broadcast_if_small
 from salesmart.plans import jobs
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
-from salesmart.session import checkpoint_root
 from salesmart.sources.lake import (
     CSV_NAME_GLOB,
     case_insensitive_glob,
@@ -60,7 +59,7 @@ class Landing:
 def erp_stream(spark: SparkSession, landing: Landing) -> DataFrame:
     stream = (spark.readStream.schema(ERP_EXPORT_SCHEMA)
               .options(**landing.options())
-              .option("header", "false").option("escape", '"')
+              .option("header", "false").option("escape", '"').option("mode", "FAILFAST")
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", case_insensitive_glob(landing.erp_prefix))
               .csv(landing.erp_root))
@@ -72,7 +71,7 @@ def erp_stream(spark: SparkSession, landing: Landing) -> DataFrame:
 def market_stream(spark: SparkSession, landing: Landing) -> DataFrame:
     stream = (spark.readStream.schema(MARKET_EXPORT_SCHEMA)
               .options(**landing.options())
-              .option("header", "true").option("enforceSchema", "false").option("escape", '"')
+              .option("header", "true").option("enforceSchema", "false").option("escape", '"').option("mode", "FAILFAST")
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", CSV_NAME_GLOB)
               .csv(landing.market_root))
@@ -94,24 +93,16 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _upsert_totals(spark: SparkSession, changed: DataFrame, table: str) -> list[int]:
-    """Replace the rows of the changed groups in the totals table (partitioned
-    by year); return the years touched. Rows carry absolute totals, so
-    replaying a batch rewrites the same values."""
-    checkpoint_root(spark)
-    changed = changed.select(*GROUP_KEYS, "sales").checkpoint(eager=True)
-    years = sorted(r.year for r in changed.select("year").distinct().collect())
-    if not years:
-        return []
-    if table_exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col("year").isin(years))
-        kept = stored.join(changed.select(*GROUP_KEYS), list(GROUP_KEYS), "left_anti")
-        merged = kept.select(*GROUP_KEYS, "sales").unionByName(changed)
-    else:
-        merged = changed
-    (merged.checkpoint(eager=True).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table))
-    return years
+def _store_totals(changed: DataFrame, table: str, batch_id: int) -> list[int]:
+    """Write the changed groups to the batch's own folder; return the years touched.
+
+    Rows carry absolute totals, and a group's newest batch holds its current
+    one. A batch that is repeated after a stop rewrites only its own folder.
+    """
+    touched = Observation()
+    (changed.select(*GROUP_KEYS, "sales").observe(touched, F.collect_set("year").alias("years"))
+     .write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}"))
+    return sorted(touched.get["years"])
 
 
 def _running_totals(spark: SparkSession, landing: Landing, dims: jobs.Dimensions) -> DataFrame:
@@ -123,11 +114,11 @@ def keep_monthly_totals(spark: SparkSession, landing: Landing, dims: jobs.Dimens
     """Maintain monthly totals per (year, month, region, product) as files land.
 
     The running sums live in the streaming aggregation's state; in update
-    mode each micro-batch emits only the groups its files touched, and only
-    those groups' rows are replaced in the table.
+    mode each micro-batch emits only the groups its files touched, and these
+    are stored beside earlier ones. ``table`` and ``checkpoint`` belong together.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert_totals(spark, batch, table)
+        _store_totals(batch, table, batch_id)
 
     _run(_running_totals(spark, landing, dims).writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -149,10 +140,10 @@ def keep_fact_current(spark: SparkSession, landing: Landing, store: str, checkpo
     totals_table = f"{store.rstrip('/')}/monthly_totals"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        years = [y for y in _upsert_totals(spark, batch, totals_table) if settings.in_calendar(y)]
+        years = [y for y in _store_totals(batch, totals_table, batch_id) if settings.in_calendar(y)]
         if not years:
             return
-        totals = spark.read.parquet(totals_table).where(F.col("year").isin(years))
+        totals = read_monthly_totals(spark, totals_table).where(F.col("year").isin(years))
         fact = with_metrics(attach_month_id(totals, dims.month)).select(*FACT_COLUMNS)
         months = [settings.month_id(y, m) for y in years for m in range(1, 13)]
         write_fact(fact, store, clear_months=months)
@@ -176,53 +167,47 @@ def quarantine_rejects(spark: SparkSession, landing: Landing, dims: jobs.Dimensi
 
 def alert_late_files(spark: SparkSession, landing: Landing, landed: DataFrame, table: str,
                      checkpoint: str) -> None:
-    """Flag newly landed files that bring a month older than months already received.
+    """Record landing time and months of every newly landed file.
 
     Landing times come from the landing inventory ``landed`` (file_path,
-    landed_at). Each micro-batch reduces its files to their period ranges and
-    compares them with the stored first landing time of every period seen so
-    far (one row per feed and month), together with the batch's own files;
-    then it stores the merged history. Alerts are written per batch id, so a
-    replayed batch overwrites its own alerts.
+    landed_at), for files missing there from the file's modification time. Each
+    micro-batch stores one row per file in its own folder, so a repeated batch
+    rewrites only that. :func:`read_late_file_alerts` compares the files; how
+    they were split into batches makes no difference.
     """
-    history_path = f"{table.rstrip('/')}_seen_periods"
     times = broadcast_if_small(landed.select(F.col("file_path").alias("source_file"), "landed_at"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(times, "source_file")
-        if table_exists(spark, history_path):
-            history = spark.read.parquet(history_path)
-        else:
-            history = None
-        alerts, seen = [], []
-        for feed in ("erp", "market"):
-            files = quality.file_periods(rows.where(F.col("feed") == feed))
-            current = quality.first_landing_by_period(files)
-            if history is not None:
-                current = current.unionByName(
-                    history.where(F.col("feed") == feed).select("seen_period", "first_landed"))
-            merged = current.groupBy("seen_period").agg(F.min("first_landed").alias("first_landed"))
-            alerts.append(quality.late_files(files, merged).select(F.lit(feed).alias("feed"), "*"))
-            seen.append(merged.select(F.lit(feed).alias("feed"), "*"))
-        found = alerts[0].unionByName(alerts[1]).withColumn("batch_id", F.lit(batch_id))
-        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
-        checkpoint_root(spark)
-        history_rows = seen[0].unionByName(seen[1]).checkpoint(eager=True)
-        history_rows.write.mode("overwrite").parquet(history_path)
-
-    erp = erp_stream(spark, landing).select("year", "month_name", "source_file", F.lit("erp").alias("feed"))
-    market = market_stream(spark, landing).select("year", "month_name", "source_file",
-                                                  F.lit("market").alias("feed"))
+        rows = batch.join(times, "source_file", "left").withColumn("landed_at", F.coalesce("landed_at", "modified_at"))
+        feeds = [quality.file_periods(rows.where(F.col("feed") == feed)).select(F.lit(feed).alias("feed"), "*")
+                 for feed in ("erp", "market")]
+        feeds[0].unionByName(feeds[1]).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at")
+    erp, market = (stream.select("year", "month_name", "source_file", modified, F.lit(feed).alias("feed"))
+                   for stream, feed in ((erp_stream(spark, landing), "erp"), (market_stream(spark, landing), "market")))
     _run(erp.unionByName(market).writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+LANDED_PERIODS_SCHEMA = ("feed string, source_file string, landed_at timestamp_ntz, min_period string, "
+                         "max_period string, batch_id long")
+
+
 def read_late_file_alerts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("feed", "source_file", "landed_at", "min_period",
-                                            "max_seen_period")
+    """Files that bring a month older than the newest month of files that landed before them."""
+    if not table_exists(spark, table):
+        files = spark.createDataFrame([], LANDED_PERIODS_SCHEMA)
+    else:
+        files = spark.read.schema(LANDED_PERIODS_SCHEMA).parquet(table)
+    alerts = []
+    for feed in ("erp", "market"):
+        own = files.where(F.col("feed") == feed).drop("feed", "batch_id")
+        alerts.append(quality.late_files(own, quality.first_landing_by_period(own)).select(F.lit(feed).alias("feed"), "*"))
+    return alerts[0].unionByName(alerts[1])
 
 
 def read_monthly_totals(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*GROUP_KEYS, "sales")
-
+    """The current total of every group: that of the newest batch which changed it."""
+    return (spark.read.parquet(table).groupBy(*GROUP_KEYS)
+            .agg(F.max_by("sales", "batch_id").alias("sales")))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import jobs
-from salesmart.sources.lake import read_csv_tree, read_lake, write_by_period
+from salesmart.sources.lake import read_csv_tree, read_lake, relative_path, write_by_period
 from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, FACT_SCHEMA, MARKET_EXPORT_SCHEMA
 from salesmart.sources.warehouse import read_fact, read_fact_month, write_fact
 
@@ -190,3 +190,40 @@ def test_monthly_load_reads_only_its_period_folder(spark, scratch):
     assert files and all("/period=201902/" in f for f in files)
     assert [r.sales for r in month.collect()] == [2.0]
     assert jobs._read_period_folder(spark, os.path.join(scratch, "market"), MARKET_EXPORT_SCHEMA, "201905") is None
+
+
+def test_source_files_are_relative_on_any_store(spark):
+    cases = [("hdfs://nn:8020/inbound/erp/2019/a.csv", "/inbound/erp", "2019/a.csv"),
+             ("hdfs://nn:8020/inbound/erp/a.csv", "hdfs://nn:8020/inbound/erp/", "a.csv"),
+             ("file:///data/new%20files/a+b%20%C3%B1.csv", "/data/new files", "a+b ñ.csv"),
+             ("file:/data/in/x.csv", "file:///data/in", "x.csv"), ("file:///home/me/in/x/y.csv", "in", "x/y.csv")]
+    for address, root, want in cases:
+        assert spark.range(1).select(relative_path(F.lit(address), root)).first()[0] == want
+    with pytest.raises(Exception, match="does not lie under"):
+        spark.range(1).select(relative_path(F.lit("file:///other/a.csv"), "/data")).collect()
+
+
+def test_missing_value_texts_in_number_columns(spark, scratch):
+    put(scratch, "a.csv", HEADER + "2020,Jan,NA,1,NULL\n2020,Jan,2.5,,3\n")
+    rows = read_csv_tree(spark, scratch, MARKET_EXPORT_SCHEMA, null_tokens=("NA", "NULL"), with_source_file=False)
+    assert rows.schema == MARKET_EXPORT_SCHEMA
+    assert sorted(map(tuple, rows.collect()), key=str) == [(2020, "Jan", 2.5, None, 3), (2020, "Jan", None, 1, None)]
+    put(scratch, "b.csv", HEADER + "2020,Jan,12x5,1,1\n")
+    with pytest.raises(Exception):
+        read_csv_tree(spark, scratch, MARKET_EXPORT_SCHEMA, null_tokens=("NA",)).collect()
+
+
+def test_monthly_load_reads_only_files_of_the_month_folder(spark, scratch):
+    from salesmart.plans.settings import Settings
+    lake, store, settings = f"{scratch}/lake", f"{scratch}/it's a store", Settings(in_house="Own")
+    product = spark.createDataFrame([(3, "Regular", "Cola", "Cola", "Other")], "product_id long, category string, product string, brand string, producer string")
+    jobs.build_dimensions(spark, product, spark.createDataFrame([(10, "A", None)], "region_id long, country string, region string"), store, settings)
+    put(lake, "market/201901/a.csv", HEADER + "2019,Jan,5,10,3\n")
+    put(lake, "market/201901/sub/b.csv", HEADER + "2019,Jan,7,10,3\n")
+    assert [r.sales for r in jobs.load_month(spark, "201902", lake, store, settings).collect()] == [5.0]
+    os.remove(f"{lake}/market/201901/a.csv")
+    with pytest.raises(jobs.NoInputFiles):
+        jobs.load_month(spark, "201902", lake, store, settings)
+    assert read_fact(spark, store).count() == 1
+    put(lake, "market/201901/c.csv", HEADER + "2018,Dec,5,10,3\n")
+    assert jobs.load_month(spark, "201902", lake, store, settings).count() == 0

@@ -4,13 +4,22 @@ new files changes nothing."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import jobs
 from salesmart.plans.settings import Settings
 from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA
 from salesmart.sources.warehouse import read_fact
-from salesmart.streaming.landing import Landing, keep_fact_current, keep_monthly_totals, read_monthly_totals
+from salesmart.streaming import landing as streaming
+from salesmart.streaming.landing import (
+    Landing,
+    alert_late_files,
+    keep_fact_current,
+    keep_monthly_totals,
+    read_late_file_alerts,
+    read_monthly_totals,
+)
 
 SETTINGS = Settings(in_house="Own", first_year=2019, last_year=2020)
 MARKET_HEADER = "year,month_name,sales,region_id,product_id\n"
@@ -80,3 +89,42 @@ def test_monthly_totals_stream_counts_each_file_once(spark, scratch):
     got = {(r.year, r.month_name): r.sales for r in read_monthly_totals(spark, table).collect()}
     assert got == {(2019, "Jan"): 3.0, (2020, "Feb"): 5.0}
     assert read_monthly_totals(spark, table).where(F.col("year") == 2019).count() == 1
+
+
+def test_late_file_alerts_do_not_depend_on_batches(spark, scratch):
+    from dataclasses import replace
+    landing, store, _ = build(spark, scratch)
+    # The late file is the older one on disk, so single-file batches meet it first.
+    for name, month, age in (("late.csv", "Jan", 100), ("first.csv", "Mar", 50)):
+        put(landing.market_root, name, MARKET_HEADER + f"2019,{month},1,10,3\n")
+        os.utime(f"{landing.market_root}/{name}", (1_600_000_000 - age,) * 2)
+    landed = spark.sql("SELECT 'first.csv' AS file_path, timestamp_ntz'2019-04-02 00:00:00' AS landed_at")
+    for cap in (1, 1000):
+        table = f"{store}/alerts-{cap}"
+        assert read_late_file_alerts(spark, table).count() == 0
+        alert_late_files(spark, replace(landing, max_files_per_trigger=cap), landed, table, f"{scratch}/seen-{cap}")
+        assert [(r.source_file, r.min_period, r.max_seen_period) for r in read_late_file_alerts(spark, table).collect()] == [("late.csv", "201901", "201903")]
+
+
+def test_totals_survive_a_stop_during_a_write(spark, scratch, monkeypatch):
+    landing, store, dims = build(spark, scratch)
+    put(landing.market_root, "a.csv", MARKET_HEADER + "2019,Jan,1,10,3\n2019,Jan,4,10,1\n")
+    keep_fact_current(spark, landing, store, f"{scratch}/progress", SETTINGS)
+    put(landing.market_root, "b.csv", MARKET_HEADER + "2019,Jan,2,10,3\n")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(streaming, "write_fact", stop)
+        with pytest.raises(Exception, match="stopped"):
+            keep_fact_current(spark, landing, store, f"{scratch}/progress", SETTINGS)
+    keep_fact_current(spark, landing, store, f"{scratch}/progress", SETTINGS)
+    assert sorted((r.product_id, r.sales) for r in read_fact(spark, store).collect()) == [(1, 4.0), (3, 3.0)]
+
+
+def test_malformed_numbers_stop_the_stream(spark, scratch):
+    landing, store, dims = build(spark, scratch)
+    put(landing.market_root, "a.csv", MARKET_HEADER + "2019,Jan,12x5,10,3\n")
+    with pytest.raises(Exception):
+        keep_monthly_totals(spark, landing, dims, f"{store}/totals", f"{scratch}/progress")
