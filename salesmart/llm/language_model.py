@@ -30,7 +30,7 @@ FREQUENT, GROUPS, DEPTH = 640, 128, 16
 #: Words whose counts every task holds, 16 bytes each.
 HELD_COUNTS = 1 << 19
 #: Rounds of training, each on its share of the documents; words a step reads, and noise samples for all of them.
-ROUNDS, STEP, NOISE = 2, 8192, 32
+ROUNDS, STEP, NOISE = 2, 2048, 32
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 1 << 21
 
@@ -165,8 +165,19 @@ class Model:
 
 
 def initial_model(counts: DataFrame, held: int = HELD_COUNTS) -> Model:
-    """A model that knows the stored ``counts`` but no contexts yet."""
-    top = counts.orderBy(F.desc("n"), "word").limit(held).toPandas()
+    """A model that knows the stored ``counts`` but no contexts yet.
+
+    It holds at most ``held`` words: all above the lowest frequency for which they fit.
+    """
+    level = F.floor(F.log2("n") * 32)
+    room, least = held, None
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        room -= row.words
+        if room < 0:
+            break
+        least = row.level
+    top = counts.where(level >= least if least is not None else F.lit(False)).select("word", "kind", "n").toArrow().to_pandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     groups = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
     k = GROUPS + FREQUENT

@@ -13,7 +13,7 @@ from tests.llm.conftest import LETTERS
 
 def test_scores(spark, monkeypatch):
     # So few held counts that most words meet theirs in the join.
-    monkeypatch.setattr(language_model.initial_model, "__defaults__", (50,))
+    monkeypatch.setattr(language_model.initial_model, "__defaults__", (60,))
     rng = random.Random(4)
     languages = [[f"{a}{b}{end}" for a in "bdfgk" for b in "aeiou"] for end in ("x", "ö", "s,")]
     docs = [(i, " ".join(rng.choices(languages[i % 3], k=rng.randrange(1, 300))) + rng.choice(["", "  Bax\n"])) for i in range(300)]
