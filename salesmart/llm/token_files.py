@@ -44,6 +44,11 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.spaced = np.array([t is not None and t.startswith("Ġ") for t in tokens])
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -54,9 +59,17 @@ class PieceEncoder:
             pieces[0] = "\0" + pieces[0]
             split.append(pieces)
         known = self.known
-        new = list(set().union(*split).difference(known))
-        ids = self.tokenizer.encode_batch_fast([p[1:] if p[0:1] == "\0" else " " + p for p in new], add_special_tokens=False)
-        fresh = {p: np.array(e.ids, "<i4").tobytes() for p, e in zip(new, ids, strict=True)}
+        new = set().union(*split).difference(known)
+        # Pieces with one space, the first, are encoded as one text: their first tokens show where they begin.
+        plain = [p for p in new if " " not in p and p[:1] != "\0"]
+        fresh = {}
+        if plain:
+            ids = np.array(self._ids([" " + " ".join(plain)])[0], "<i4")
+            raw, cuts = ids.tobytes(), [*(np.flatnonzero(self.spaced[ids]) * 4).tolist(), 4 * len(ids)]
+            fresh = {p: raw[a:b] for p, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True)}
+        others = list(new.difference(fresh))
+        for piece, ids in zip(others, self._ids([p[1:] if p[:1] == "\0" else " " + p for p in others]), strict=True):
+            fresh[piece] = np.array(ids, "<i4").tobytes()
         room = CACHED_PIECES - len(known)
         if room > 0:
             known.update([(p, i) for p, i in fresh.items() if len(p) <= CACHED_LENGTH][:room])
