@@ -44,6 +44,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.met = bytearray(1 << 23)
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.spaced = np.array([t is not None and t.startswith("Ġ") for t in tokens])
 
@@ -70,9 +71,12 @@ class PieceEncoder:
         others = list(new.difference(fresh))
         for piece, ids in zip(others, self._ids([p[1:] if p[:1] == "\0" else " " + p for p in others]), strict=True):
             fresh[piece] = np.array(ids, "<i4").tobytes()
-        room = CACHED_PIECES - len(known)
-        if room > 0:
-            known.update([(p, i) for p, i in fresh.items() if len(p) <= CACHED_LENGTH][:room])
+        # Most pieces never return, so only those met in an earlier call too are kept.
+        met = self.met
+        for piece, ids in fresh.items() if len(known) < CACHED_PIECES else ():
+            if met[at := hash(piece) & (len(met) - 1)] and len(piece) <= CACHED_LENGTH:
+                known[piece] = ids
+            met[at] = 1
         if fresh:
             return [b"".join([known[p] if p in known else fresh[p] for p in pieces]) for pieces in split]
         return [b"".join([known[p] for p in pieces]) for pieces in split]
@@ -130,7 +134,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return (rows.join(offsets, "part")
+    # A part is the work of one task, so this side has at most as many rows as tasks wrote.
+    return (rows.join(F.broadcast(offsets), "part")
             .select("doc_id", (F.col("offset") + F.col("part_start")).alias("start"), "n_tokens", "tokens"))
 
 
