@@ -1,15 +1,19 @@
 """Command line for the scheduled jobs.
 
+    python -m salesmart dimensions --products DIR --regions DIR --store DIR
     python -m salesmart backfill  --tables DIR --store DIR
     python -m salesmart load      --lake DIR --store DIR --run-period 201903 [--run-period ...]
     python -m salesmart land      --source DIR --lake DIR --feed erp|market
     python -m salesmart repair    --tables DIR --store DIR --year 2019 [--year ...]
     python -m salesmart stream    --erp DIR --market DIR --store DIR --checkpoint DIR
     python -m salesmart query     NAME --tables DIR --out DIR
+    python -m salesmart query     REPORT --store DIR --out DIR
 
 ``--tables`` is a folder of the parquet tables (erp_feed, market_feed,
 product_extract, region_extract, landed_files). ``query`` writes any named
-query of ``salesmart.plans.queries`` as parquet.
+query of ``salesmart.plans.queries`` as parquet; with ``--store`` a report reads
+the fact table that loads keep there. ``dimensions`` takes folders of headerless
+CSV extracts and readies a new store for ``load`` and ``stream``.
 """
 
 from __future__ import annotations
@@ -23,7 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans import jobs, queries
 from salesmart.plans.settings import Settings
 from salesmart.sources import tables
-from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA
+from salesmart.sources.lake import read_csv_tree
+from salesmart.sources.schemas import (
+    ERP_EXPORT_SCHEMA,
+    MARKET_EXPORT_SCHEMA,
+    PRODUCT_EXTRACT_SCHEMA,
+    REGION_EXTRACT_SCHEMA,
+)
 from salesmart.streaming.landing import Landing, keep_fact_current
 
 
@@ -44,6 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--first-year", type=int, default=Settings.first_year)
     parser.add_argument("--last-year", type=int, default=Settings.last_year)
     sub = parser.add_subparsers(dest="command", required=True)
+    p = sub.add_parser("dimensions")
+    p.add_argument("--products", required=True)
+    p.add_argument("--regions", required=True)
+    p.add_argument("--store", required=True)
     p = sub.add_parser("backfill")
     p.add_argument("--tables", required=True)
     p.add_argument("--store", required=True)
@@ -70,7 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--max-files-per-trigger", type=int, default=1000)
     p = sub.add_parser("query")
     p.add_argument("name")
-    p.add_argument("--tables", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables")
+    source.add_argument("--store")
     p.add_argument("--out", required=True)
     return parser
 
@@ -79,7 +95,11 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     settings = Settings(args.in_house, args.first_year, args.last_year)
     spark = SparkSession.builder.appName(f"salesmart-{args.command}").getOrCreate()
-    if args.command == "backfill":
+    if args.command == "dimensions":
+        extract = lambda path, schema: read_csv_tree(spark, path, schema, header=False, with_source_file=False)
+        jobs.build_dimensions(spark, extract(args.products, PRODUCT_EXTRACT_SCHEMA),
+                              extract(args.regions, REGION_EXTRACT_SCHEMA), args.store, settings)
+    elif args.command == "backfill":
         jobs.backfill(spark, tables.erp_feed(spark, args.tables, with_files=args.quarantine),
                       tables.market_feed(spark, args.tables, with_files=False),
                       tables.product_extract(spark, args.tables), tables.region_extract(spark, args.tables),
@@ -99,11 +119,13 @@ def main(argv: list[str] | None = None) -> int:
         landing = Landing(args.erp, args.market, max_files_per_trigger=args.max_files_per_trigger)
         keep_fact_current(spark, landing, args.store, args.checkpoint, settings)
     elif args.command == "query":
-        query = named_queries().get(args.name)
-        if query is None:
+        known = queries.STORE_REPORTS if args.store else named_queries()
+        if args.name not in known:
             print(f"unknown query: {args.name}", file=sys.stderr)
             return 2
-        query(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        result = (queries.stored_report(spark, args.store, args.name, settings) if args.store
+                  else known[args.name](spark, args.tables))
+        result.write.mode("overwrite").parquet(args.out)
     return 0
 
 

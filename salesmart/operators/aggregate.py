@@ -16,15 +16,17 @@ def sum_sales(value: str = "sales"):
     return F.coalesce(F.sum(missing_as_null(value)), F.lit(0.0))
 
 
-def monthly_totals(rows: DataFrame, keys: Sequence[str] = GROUP_KEYS, value: str = "sales") -> DataFrame:
+def monthly_totals(rows: DataFrame, keys: Sequence[str] = GROUP_KEYS, value: str = "sales",
+                   within: Sequence[str] = ()) -> DataFrame:
     """Sum ``value`` per key, after dropping rows with a missing key.
 
+    Columns ``within`` split the groups further and may be missing.
     Repeats and overlaps between feeds add up; nothing is deduplicated. The
     aggregate combines map-side before its shuffle, so a hot key ships one
     partial sum per task rather than its rows.
     """
     return (drop_unresolved(rows, keys)
-            .groupBy(*keys)
+            .groupBy(*keys, *within)
             .agg(sum_sales(value).alias(value)))
 
 

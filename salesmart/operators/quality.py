@@ -163,38 +163,37 @@ def misfiled_rows(erp: DataFrame, market: DataFrame) -> DataFrame:
 def period_grid(feeds: dict[str, DataFrame]) -> DataFrame:
     """Every observed year with every observed month, per feed, with row counts.
 
-    Observed months are at most twelve per feed, so the grid is built by
-    exploding a bounded month list onto each year, not by a cross join.
+    One count per feed, year and month number gives everything, so each feed is
+    read once. Months are at most twelve per feed, and the grid explodes this
+    list onto each year.
     """
-    grids = []
-    for feed, df in feeds.items():
-        rows = df.select(F.col("year"),
-                         F.when(F.col("month_name").isNotNull(), month_number("month_name"))
-                         .alias("month_num"))
-        years = rows.where(F.col("year").isNotNull()).select("year").distinct()
-        months = (rows.where(F.col("month_num").isNotNull())
-                  .agg(F.collect_set("month_num").alias("_months")))
-        counts = (rows.where(F.col("year").isNotNull() & F.col("month_num").isNotNull())
-                  .groupBy("year", "month_num").agg(F.count(F.lit(1)).alias("rows")))
-        grid = (years.withColumn("_feed", F.lit(feed))
-                .join(months.withColumn("_feed", F.lit(feed)), "_feed")
-                .select("year", F.explode("_months").alias("month_num")))
-        grids.append(grid.join(counts, ["year", "month_num"], "left")
-                     .select(F.lit(feed).alias("feed"), "year", F.col("month_num").cast("int"),
-                             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
-    return reduce(DataFrame.unionByName, grids)
+    rows = reduce(DataFrame.unionByName, [
+        df.select(F.lit(feed).alias("feed"), "year",
+                  F.when(F.col("month_name").isNotNull(), month_number("month_name")).alias("month_num"))
+        for feed, df in feeds.items()])
+    counts = rows.groupBy("feed", "year", "month_num").agg(F.count(F.lit(1)).alias("rows"))
+    months = F.collect_set("month_num").over(Window.partitionBy("feed"))
+    counted = F.when(F.col("month_num").isNotNull(), F.struct("month_num", "rows"))
+    years = (counts.withColumn("_months", months).where(F.col("year").isNotNull())
+             .groupBy("feed", "year")
+             .agg(F.first("_months").alias("_months"), F.map_from_entries(F.collect_list(counted)).alias("_rows")))
+    return (years.select("feed", "year", "_rows", F.explode("_months").alias("month_num"))
+            .select("feed", "year", F.col("month_num").cast("int"),
+                    F.coalesce(F.try_element_at("_rows", "month_num"), F.lit(0)).cast("bigint").alias("rows")))
 
 
 def value_frequencies(feeds: dict[str, DataFrame], columns: Sequence[str] = ("year", "month_name")) -> DataFrame:
-    """Distinct non-null values per feed and column, most frequent first."""
-    parts = []
-    for feed, df in feeds.items():
-        for column in columns:
-            parts.append(df.where(F.col(column).isNotNull()).select(
-                F.lit(feed).alias("feed"), F.lit(column).alias("column_name"),
-                F.col(column).cast("string").alias("value")))
-    counts = (reduce(DataFrame.unionByName, parts).groupBy("feed", "column_name", "value")
-              .agg(F.count(F.lit(1)).alias("rows")))
+    """Distinct non-null values per feed and column, most frequent first.
+
+    Rows are counted by all columns together first, so each feed is read once.
+    """
+    counted = reduce(DataFrame.unionByName, [
+        df.select(F.lit(feed).alias("feed"), *[F.col(c).cast("string").alias(c) for c in columns])
+        for feed, df in feeds.items()]).groupBy("feed", *columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    counts = (counted.select("feed", "_n", values.alias("_v")).select("feed", "_v.*", "_n")
+              .where(F.col("value").isNotNull())
+              .groupBy("feed", "column_name", "value").agg(F.sum("_n").alias("rows")))
     w = Window.partitionBy("feed", "column_name").orderBy(F.desc("rows"), F.asc("value"))
     return counts.withColumn("pos", F.row_number().over(w).cast("int"))
 

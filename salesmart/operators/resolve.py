@@ -21,7 +21,10 @@ from salesmart.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_smal
 ERP_EXPORT_COLUMNS = ("year", "month_name", "country", "category", "flavor", "region",
                       "flavor_code", "base_name", "sales")
 FEED_COLUMNS = ("year", "month_name", "sales", "region_id", "product_id")
-GROUP_KEYS = ("year", "month_name", "region_id", "product_id")
+PERIOD_KEYS = ("year", "month_name")
+GROUP_KEYS = (*PERIOD_KEYS, "region_id", "product_id")
+# The texts by which the ERP names a region and a product; each may be missing.
+ERP_NAME_KEYS = ("country", "region", "flavor", "base_name")
 
 
 def _lookup(rows: DataFrame, dim: DataFrame, on: Sequence[str], id_column: str,

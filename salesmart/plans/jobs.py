@@ -21,7 +21,7 @@ from salesmart.operators.aggregate import attach_month_id, monthly_totals
 from salesmart.operators.dimensions import dim_product, dim_region, month_calendar
 from salesmart.operators.metrics import advance_metrics, project_fact, with_metrics
 from salesmart.operators.quality import erp_rejects
-from salesmart.operators.resolve import feed_rows, resolve_erp
+from salesmart.operators.resolve import ERP_NAME_KEYS, PERIOD_KEYS, feed_rows, resolve_erp
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
 from salesmart.sources.lake import read_csv_tree, read_lake, write_by_period
 from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA
@@ -69,8 +69,13 @@ def stored_dimensions(spark: SparkSession, store: str) -> Dimensions:
 
 
 def monthly_sales(erp: DataFrame, market: DataFrame, dims: Dimensions) -> DataFrame:
-    """Calendar months' totals per (region, product): the fact grain before metrics."""
-    rows = feed_rows(resolve_erp(erp, dims.product, dims.region), market)
+    """Calendar months' totals per (region, product): the fact grain before metrics.
+
+    ERP rows are summed by their names first, so the lookups meet each name once
+    a month, however many export lines it has.
+    """
+    named = monthly_totals(erp, PERIOD_KEYS, within=ERP_NAME_KEYS)
+    rows = feed_rows(resolve_erp(named, dims.product, dims.region), market)
     return attach_month_id(monthly_totals(rows), dims.month)
 
 
@@ -79,8 +84,18 @@ def sales_fact(erp: DataFrame, market: DataFrame, dims: Dimensions,
     """Fact rows with YTD and MoM for every calendar month in the feeds.
 
     Metrics are computed over whole years; the optional month range is
-    applied afterwards so that YTD still starts in January.
+    applied afterwards so that YTD still starts in January. With a range, only
+    the feed rows of its years are read.
     """
+    if first_month_id is not None or last_month_id is not None:
+        wanted = dims.month
+        if first_month_id is not None:
+            wanted = wanted.where(F.col("month_id") >= first_month_id)
+        if last_month_id is not None:
+            wanted = wanted.where(F.col("month_id") <= last_month_id)
+        years = wanted.agg(F.min("year").alias("first"), F.max("year").alias("last")).first()
+        in_years = F.lit(False) if years["first"] is None else F.col("year").between(years["first"], years["last"])
+        erp, market = erp.where(in_years), market.where(in_years)
     fact = project_fact(with_metrics(monthly_sales(erp, market, dims)))
     if first_month_id is not None:
         fact = fact.where(F.col("month_id") >= first_month_id)

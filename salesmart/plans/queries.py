@@ -9,6 +9,8 @@ the session's checkpoint folder and return the stored rows, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ from salesmart.operators.aggregate import monthly_totals, sum_sales
 from salesmart.operators.dimensions import dim_product, dim_region
 from salesmart.plans import jobs
 from salesmart.plans.settings import DEFAULT_SETTINGS as SETTINGS
+from salesmart.plans.settings import Settings
 from salesmart.session import scratch_path
 from salesmart.sources import tables
-from salesmart.sources.warehouse import read_fact_month, read_table, replace_table
+from salesmart.sources.warehouse import read_fact, read_fact_month, read_table, replace_table
 
 SERIES = ("region_id", "product_id")
 
@@ -221,7 +224,8 @@ def _one_month_with_stored_previous(spark: SparkSession, root: str, year: int, m
     store, _ = stored_backfill(spark, root)
     month_id = SETTINGS.month_id(year, month)
     dims = jobs.stored_dimensions(spark, store)
-    current = _monthly(spark, root, dims).where(F.col("month_id") == F.lit(month_id))
+    own = (F.col("year") == year) & (F.col("month_name") == MONTH_ABBREVIATIONS[month - 1])
+    current = jobs.monthly_sales(_erp(spark, root).where(own), _market(spark, root).where(own), dims)
     return current, read_fact_month(spark, store, month_id - 1)
 
 
@@ -262,57 +266,82 @@ def repair_year_after_late_file(spark: SparkSession, root: str,
 
 # -------------------------------------------------------------- reports
 
+#: Reports that need nothing but a stored fact table and its dimensions.
+STORE_REPORTS: dict[str, Callable[[DataFrame, jobs.Dimensions, Settings], DataFrame]] = {
+    "regional_monthly_totals": lambda fact, dims, _: reports.regional_monthly_totals(fact, dims.region),
+    "category_monthly_totals": lambda fact, dims, _: reports.category_monthly_totals(fact, dims.product),
+    "producer_share": lambda fact, dims, settings: reports.producer_share(fact, dims.product, settings.in_house),
+    "top_products_by_region_month": lambda fact, *_: reports.top_products(fact, 3),
+    "year_over_year_change": lambda fact, *_: reports.year_over_year(fact),
+    "rolling_three_month_sales": lambda fact, *_: reports.rolling_sales(fact, 3),
+    "quarterly_sales": lambda fact, dims, _: reports.quarterly_sales(fact, dims.month),
+    "annual_product_ranking": lambda fact, dims, _: reports.annual_product_ranking(fact, dims.month),
+    "country_rollup": lambda fact, dims, _: reports.country_rollup(fact, dims.region),
+    "product_lifecycle": lambda fact, *_: reports.product_lifecycle(fact),
+    "forecast_monthly_sales": lambda fact, *_: forecast.forecast_next_month(fact),
+    "sales_anomaly_flags": lambda fact, *_: forecast.anomaly_flags(fact),
+}
+
+
+def stored_report(spark: SparkSession, store: str, name: str, settings: Settings = SETTINGS) -> DataFrame:
+    """One of ``STORE_REPORTS`` on the warehouse that loads have written to ``store``."""
+    return STORE_REPORTS[name](read_fact(spark, store), jobs.stored_dimensions(spark, store), settings)
+
+
 def _fact(spark: SparkSession, root: str) -> DataFrame:
     return stored_backfill(spark, root)[1]
 
 
+def _report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return stored_report(spark, stored_backfill(spark, root)[0], name)
+
+
 def regional_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.regional_monthly_totals(_fact(spark, root), _dims(spark, root).region)
+    return _report(spark, root, "regional_monthly_totals")
 
 
 def category_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_monthly_totals(_fact(spark, root), tables.product_extract(spark, root))
+    return _report(spark, root, "category_monthly_totals")
 
 
 def producer_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.producer_share(_fact(spark, root), tables.product_extract(spark, root),
-                                  SETTINGS.in_house)
+    return _report(spark, root, "producer_share")
 
 
 def top_products_by_region_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_products(_fact(spark, root), 3)
+    return _report(spark, root, "top_products_by_region_month")
 
 
 def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
-    return reports.year_over_year(_fact(spark, root))
+    return _report(spark, root, "year_over_year_change")
 
 
 def rolling_three_month_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rolling_sales(_fact(spark, root), 3)
+    return _report(spark, root, "rolling_three_month_sales")
 
 
 def quarterly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarterly_sales(_fact(spark, root), _dims(spark, root).month)
+    return _report(spark, root, "quarterly_sales")
 
 
 def annual_product_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return reports.annual_product_ranking(_fact(spark, root), _dims(spark, root).month)
+    return _report(spark, root, "annual_product_ranking")
 
 
 def country_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return reports.country_rollup(_fact(spark, root), _dims(spark, root).region)
+    return _report(spark, root, "country_rollup")
 
 
 def product_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return reports.product_lifecycle(_fact(spark, root))
+    return _report(spark, root, "product_lifecycle")
 
 
 def forecast_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_next_month(_fact(spark, root))
+    return _report(spark, root, "forecast_monthly_sales")
 
 
 def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.anomaly_flags(_fact(spark, root))
+    return _report(spark, root, "sales_anomaly_flags")
 
 
 # -------------------------------------------------------------- quality

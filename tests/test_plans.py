@@ -40,3 +40,25 @@ def test_fact_month_read_touches_one_partition(spark, data_dir):
     from salesmart.plans import queries
     plan = plan_text(queries.scan_fact_month(spark, f"{data_dir}/sf0.001"))
     assert "PartitionFilters: [isnotnull(month_id" in plan and "(month_id#" in plan and "= 26)" in plan
+
+
+def test_erp_rows_are_summed_before_the_lookups(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    dims = jobs.dimensions(spark, tables.product_extract(spark, root), tables.region_extract(spark, root))
+    plan = plan_text(jobs.monthly_sales(tables.erp_feed(spark, root, False), tables.market_feed(spark, root, False), dims))
+    # Plans print from the result down to the scans; the product lookup is the deepest join.
+    below = plan[plan.rindex("BroadcastHashJoin"):]
+    assert "HashAggregate(keys=[year" in below and "flavor" in below.split("HashAggregate(keys=")[1].split("]")[0]
+
+
+def test_a_month_range_reads_only_its_years(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    dims = jobs.dimensions(spark, tables.product_extract(spark, root), tables.region_extract(spark, root))
+    plan = plan_text(jobs.sales_fact(tables.erp_feed(spark, root, False), tables.market_feed(spark, root, False), dims, 13, 20))
+    assert plan.count("GreaterThanOrEqual(year,2018), LessThanOrEqual(year,2018)") == 2
+
+
+def test_period_counts_read_each_feed_once(spark, data_dir):
+    from salesmart.plans import queries
+    for query in (queries.period_grid, queries.value_frequencies):
+        assert plan_text(query(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == 2

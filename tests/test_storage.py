@@ -167,6 +167,23 @@ def test_command_line_backfill_and_query(spark, data_dir, scratch):
     assert main(["query", "pct_change", "--tables", root, "--out", f"{scratch}/x"]) == 2   # a column function
 
 
+def test_command_line_from_csv_files_to_a_report(spark, scratch):
+    from salesmart.__main__ import main
+    put(scratch, "products/part-0.csv", "1,Regular,Bread Seed,Bread Seed,Molino Dorado\n2,Light,Chips,Crisp,Other\n")
+    put(scratch, "regions/part-0.csv", "7,Chile,Norte\n8,Chile,\n")
+    put(scratch, "raw/erp/ErpSales_201901.csv", "2019,Jan,Chile,Regular,Seed,Norte,SEED,Bread,10\n")
+    put(scratch, "raw/market/201901/a.csv", HEADER + "2019,Jan,5,8,2\n")
+    store, lake = f"{scratch}/store", f"{scratch}/lake"
+    assert main(["dimensions", "--products", f"{scratch}/products", "--regions", f"{scratch}/regions", "--store", store]) == 0
+    for feed in ("erp", "market"):
+        assert main(["land", "--source", f"{scratch}/raw/{feed}", "--lake", lake, "--feed", feed]) == 0
+    assert main(["load", "--lake", lake, "--store", store, "--run-period", "201902"]) == 0
+    assert main(["query", "regional_monthly_totals", "--store", store, "--out", f"{scratch}/report"]) == 0
+    report = spark.read.parquet(f"{scratch}/report")
+    assert sorted((r.region_id, r.sales) for r in report.collect()) == [(7, 10.0), (8, 5.0)]
+    assert main(["query", "period_grid", "--store", store, "--out", f"{scratch}/x"]) == 2   # needs the feeds
+
+
 def test_landing_fails_on_an_unknown_month_and_drops_null_months(spark, scratch):
     source, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
     put(source, "2019/erpsales_201901.csv", "2019,jan,A,Regular,Mint,,MINT,Tea,5\n,Jan,A,Regular,Mint,,MINT,Tea,6\n")
