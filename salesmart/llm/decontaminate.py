@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import passing_others
 from salesmart.llm.storage import stored
 from salesmart.llm.words import ALPHANUMERIC, hash_words, text_blocks
 
@@ -247,8 +248,12 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5,
 
     Every matched stretch is cut out of the text and ``n_chars`` follows; a
     document of whose words more than ``max_share`` match is dropped. Other
-    documents stay as they are.
+    documents stay as they are, and so do other columns, whatever their names.
     """
+    return passing_others(docs, ("text", "n_chars"), lambda d: _without_leaks(d, benchmark, max_share, window))
+
+
+def _without_leaks(docs: DataFrame, benchmark: DataFrame, max_share: float, window: int) -> DataFrame:
     matched = match_items(docs, benchmark, docs.columns, window)
     covered = F.aggregate("spans", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
 
