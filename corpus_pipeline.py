@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontaminate, mixing, near_dedup, quality, token_files
+from salesmart.llm.columns import passing_others
 from salesmart.llm.queries import END_ID, default_tokenizer
 from salesmart.llm.storage import stored
 from salesmart.session import scratch_path
@@ -23,7 +24,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").where("quality is not null").distinct()
     labelled = quality.features(docs.select("doc_id", "text").join(labels, "doc_id"), ["quality"])
     model = quality.train(stored(labelled, "labelled-features"))
-    return quality.scored(quality.features(docs, docs.columns), model).where("score >= 0.5").select(docs.columns)
+    good = lambda d: quality.scored(quality.features(d, d.columns), model).where("score >= 0.5").select(d.columns)
+    return passing_others(docs, ("text",), good)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,12 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
-    mixed = mixing.mix_sources(docs).where("repeats > 0")
-    return mixed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
+
+    def repeated(docs: DataFrame) -> DataFrame:
+        mixed = mixing.mix_sources(docs).where("repeats > 0")
+        return mixed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
+
+    return passing_others(docs, ("doc_id", "text", "source"), repeated)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
