@@ -12,16 +12,20 @@ def test_every_stage_takes_effect(spark, tmp_path, table):
     good = [some(rng.randrange(40, 200)).capitalize() + "." for _ in range(200)]
     bad = [" ".join(w + "$$$" for w in some(60).split()) for _ in range(60)]
     texts = good + bad + [good[0], good[1] + " end"] + [some(60) + " " + item, item]
-    docs = [(i, t, "en", f"s{i % 3}", len(t)) for i, t in enumerate(texts)]
+    # Further columns, named like some that the stages use for themselves.
+    others = ("x", "score", "size", "hash", "repeats", "spans", "n_words")
+    docs = [(i, t, "en", f"s{i % 3}", len(t), *[i] * len(others)) for i, t in enumerate(texts)]
     labels = [(i, int(i < 200)) for i in range(0, 260, 2)]
-    root = table(tmp_path, documents=(docs, "doc_id long, text string, lang string, source string, n_chars long"),
+    root = table(tmp_path, documents=(docs, "doc_id long, text string, lang string, source string, n_chars long" + "".join(f", {c} long" for c in others)),
                  labels=(labels, "doc_id long, quality int"), benchmark=([(1, item)], "item_id long, text string"))
     current, kept = spark.read.parquet(f"{root}/documents.parquet"), []
     columns = current.columns
     for name, stage in corpus_pipeline.STAGES:
         current = corpus_pipeline.stored(stage(spark, current, root), "stage")
         kept.append({r.doc_id for r in current.select("doc_id").collect()})
-        assert current.columns == columns or name == "token files"
+        if name != "token files":
+            assert current.columns == columns
+            assert current.where(" or ".join(f"not {c} <=> doc_id" for c in others)).isEmpty()
     quality, distinct, clean, mixed, tokens = kept
     assert len(quality & set(range(200))) > 195 and not quality & set(range(200, 260))
     assert {260, 261, 262, 263} <= quality and quality - distinct == {260, 261}
