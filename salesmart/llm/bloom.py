@@ -49,6 +49,12 @@ def bloom_filter(keys: DataFrame, max_blocks: int = MAX_BLOCKS) -> np.ndarray:
     return table
 
 
+def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the keys with these hashes, by ``xxhash64``, the filter may hold."""
+    bits = _bits(hashes)
+    return ((table[_blocks(hashes, len(table))] & bits) == bits).all(axis=1)
+
+
 def possible_keys(keys: DataFrame) -> Callable[[str], Column]:
     """A condition on a column that holds for all values of ``keys.key`` and few others.
 
@@ -58,8 +64,6 @@ def possible_keys(keys: DataFrame) -> Callable[[str], Column]:
 
     @F.pandas_udf("boolean")
     def possible(hashes: pd.Series) -> pd.Series:
-        h, words = hashes.to_numpy(), table.value
-        bits = _bits(h)
-        return pd.Series(((words[_blocks(h, len(words))] & bits) == bits).all(axis=1))
+        return pd.Series(may_hold(table.value, hashes.to_numpy()))
 
     return lambda column: possible(F.xxhash64(column))

@@ -198,7 +198,22 @@ def _merged(old: list, new: list) -> list:
     return out
 
 
-def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
+def _cut(texts: pa.Array, spans: list[list[dict]]) -> pa.Array:
+    """``texts`` without the byte ranges of ``spans``."""
+    if not any(spans):
+        return texts
+    out = texts.to_pylist()
+    for i, found in enumerate(spans):
+        if found:
+            raw, at, kept = out[i].encode(), 0, []
+            for span in found:
+                kept.append(raw[at:span["first_byte"]])
+                at = span["last_byte"]
+            out[i] = b"".join([*kept, raw[at:]]).decode()
+    return pa.array(out, texts.type)
+
+
+def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES, cut: bool = False) -> DataFrame:
     """Columns ``keep`` of ``docs`` with what benchmark items share with each text.
 
     Adds ``n_words``; ``spans``, the word and byte ranges covered by ``window``
@@ -207,6 +222,7 @@ def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window:
     non-ASCII characters, letters A-Z in lower case. Null text has no words, and
     items without words or id match nothing. Items are matched in as many turns
     as their total size needs, so that an automaton never outgrows an executor.
+    With ``cut``, a kept column ``text`` comes without the ranges found.
     """
     spark = docs.sparkSession
     added = [f.split(" ")[0] for f in ("n_words", "spans", "items")]
@@ -223,7 +239,7 @@ def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window:
         passed = [c for c in docs.columns if c not in added and (c in keep or not last)]
         fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*passed).schema]
 
-        def match(batches: Iterator[pa.RecordBatch], automaton=automaton, passed=passed, turn=turn) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch], automaton=automaton, passed=passed, turn=turn, cut=cut and last) -> Iterator[pa.RecordBatch]:
             spans_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("first", "last", "first_byte", "last_byte")]))
             for batch in batches:
                 for first, end, data, offsets in text_blocks(batch.column("text")):
@@ -233,8 +249,9 @@ def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window:
                         spans = [_merged([tuple(s.values()) for s in a], b) for a, b in zip(rows.column("spans").to_pylist(), spans, strict=True)]
                         found = [b.union(a) for a, b in zip(rows.column("items").to_pylist(), found, strict=True)]
                     spans = [[dict(zip(("first", "last", "first_byte", "last_byte"), s, strict=True)) for s in x] for x in spans]
+                    columns = [_cut(rows.column(c), spans) if cut and c == "text" else rows.column(c) for c in passed]
                     yield pa.RecordBatch.from_arrays(
-                        [rows.column(c) for c in passed] + [pa.array(counts, pa.int64()), pa.array(spans, spans_type), pa.array([sorted(x) for x in found], pa.list_(pa.string()))],
+                        columns + [pa.array(counts, pa.int64()), pa.array(spans, spans_type), pa.array([sorted(x) for x in found], pa.list_(pa.string()))],
                         [*passed, *added])
 
         docs = docs.mapInArrow(match, ", ".join([*fields, FOUND]))
@@ -254,23 +271,10 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5,
 
 
 def _without_leaks(docs: DataFrame, benchmark: DataFrame, max_share: float, window: int) -> DataFrame:
-    matched = match_items(docs, benchmark, docs.columns, window)
+    matched = match_items(docs, benchmark, docs.columns, window, cut=True)
     covered = F.aggregate("spans", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
-
-    @F.arrow_udf("string")
-    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for value, found in zip(text.to_pylist(), spans.to_pylist(), strict=True):
-            raw, at, kept = value.encode(), 0, []
-            for span in found:
-                kept.append(raw[at:span["first_byte"]])
-                at = span["last_byte"]
-            out.append(b"".join([*kept, raw[at:]]).decode())
-        return pa.array(out, pa.string())
-
-    leaks = F.size("spans") > 0
-    clean = matched.where(~leaks).select(docs.columns)
-    mended = matched.where(leaks & (covered <= max_share * F.col("n_words"))).withColumn("text", cut("text", "spans"))
+    clean = matched.where(covered <= max_share * F.col("n_words"))
     if "n_chars" in docs.columns:
-        mended = mended.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.union(mended.select(docs.columns))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars")))
+    return clean.select(docs.columns)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.bloom import possible_keys
+from salesmart.llm.bloom import bloom_filter, may_hold
 from salesmart.llm.components import connected_components
 from salesmart.llm.storage import stored
 from salesmart.llm.words import SPACED, hash_words, mix, text_blocks
@@ -124,11 +124,13 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, node long, registers binary, bands array<long>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """The full shingle set of each document as ``doc_id``, ``node`` and ``shingles``."""
+def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets as ``doc_id``, ``node`` and ``shingles``, of documents whose id is a ``key`` of ``wanted`` and few others."""
+    ids = docs.sparkSession.sparkContext.broadcast(bloom_filter(wanted))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(ids.value, batch.column("hash").to_numpy())))
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 values, bounds = shingles(data, offsets, width)
                 sizes = np.diff(bounds)
@@ -140,7 +142,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                     [batch.column("doc_id").slice(first, end - first), pa.array(node.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))], ["doc_id", "node", "shingles"])
 
-    return docs.mapInArrow(collect, "doc_id long, node long, shingles array<long>")
+    return docs.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(collect, "doc_id long, node long, shingles array<long>")
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -242,7 +244,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = stored(in_bucket.join(centres, "bucket"), "shared-buckets")
     met = stored(shared.where("node <> centre").select("centre", "node").distinct(), "met-centres")
     wanted = nodes.join(met.select("node").union(met.select("centre")).distinct(), "node").select(F.col("doc_id").alias("key"))
-    sets = stored(_sets(docs.where(possible_keys(stored(wanted, "compared-ids"))("doc_id")), width).join(nodes.select("node", "doc_id", "registers"), ["node", "doc_id"])
+    sets = stored(_sets(docs, stored(wanted, "compared-ids"), width).join(nodes.select("node", "doc_id", "registers"), ["node", "doc_id"])
                   .select("node", "registers", "shingles"), "shingle-sets")
 
     # First every node with its centres, then what this left apart.

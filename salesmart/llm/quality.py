@@ -9,7 +9,7 @@ Mahalanobis distances with cached Cholesky factors, on a calibrated scale.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,21 +102,31 @@ class QualityModel:
         return 1 / (1 + np.exp(-z))
 
 
-def features(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of ``docs`` and the text statistics ``x`` of every row; null text counts as empty."""
-    keep = [c for c in keep if c != "x"]
+def _with_values(docs: DataFrame, keep: list[str], name: str, kind: str, values: Callable[[np.ndarray], pa.Array]) -> DataFrame:
+    """Columns ``keep`` of ``docs`` and what ``values`` makes of the text statistics; null text counts as empty."""
+    keep = [c for c in keep if c != name]
     docs = docs.select(*[c for c in keep if c != "text"], "text")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column("text")):
-                x = text_features(data, offsets)
-                bounds = pa.array(np.arange(end - first + 1) * x.shape[1], pa.int32())
                 rows = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.ListArray.from_arrays(bounds, pa.array(x.ravel()))], [*keep, "x"])
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), values(text_features(data, offsets))], [*keep, name])
 
     schema = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
-    return docs.mapInArrow(compute, ", ".join([*schema, "x array<double>"]))
+    return docs.mapInArrow(compute, ", ".join([*schema, f"{name} {kind}"]))
+
+
+def features(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of ``docs`` and the text statistics ``x`` of every row."""
+    listed = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
+    return _with_values(docs, keep, "x", "array<double>", listed)
+
+
+def scored_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``docs`` with the ``score`` of every text, in one pass that stores no statistics."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return _with_values(docs, docs.columns, "score", "double", lambda x: pa.array(shared.value.score(x)))
 
 
 def _summed(rows: DataFrame, summarise, width: int) -> dict[int, np.ndarray]:
