@@ -1,11 +1,12 @@
 """Find credentials in whole texts: by fixed patterns, and by a small neural network.
 
 Patterns find assigned values, access keys and long hexadecimal strings. All
-other long strings with digits are candidates for a character convolutional
-network, which reads them with the characters around them. It learns from the
-patterns' findings against other candidates, with the context of some left
-out so that it judges the strings themselves. Its scores are calibrated, and its
-threshold is the highest that keeps the required recall on findings held out.
+other long strings, and those of any length that are assigned or quoted, are
+candidates for a character convolutional network, which reads them with the
+characters around them. It learns from the patterns' findings against other
+candidates, with the context of some left out so that it judges the strings
+themselves. Its scores are calibrated, and its threshold is the highest that
+keeps the required recall on findings held out.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ SYMBOLS = 16
 
 _HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 _TOKEN = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"))
-_DIGIT = np.isin(np.arange(256), list(b"0123456789"))
+_SIGN, _QUOTE = np.isin(np.arange(256), list(b"=:")), np.isin(np.arange(256), list(b"\"'`"))
+_SPACE = np.isin(np.arange(256), list(b" \t\r\n"))
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -66,10 +68,23 @@ def _findings(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[int, in
         found += [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(lower, start, end) if m.end(1) - m.start(1) >= LEAST_ASSIGNED]
         if raw.find(b"AKIA", start, end) >= 0:
             found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(raw, start, end) if m.end() - m.start() >= LEAST_ACCESS]
-    starts, ends = _runs(_TOKEN[data], offsets, LEAST_CANDIDATE)
-    digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
-    mixed = digits[ends] > digits[starts]
-    return sorted(found), np.stack([starts[mixed], ends[mixed]], axis=1)
+    return sorted(found), _candidates(data, offsets)
+
+
+def _candidates(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bounds of strings that are long, or stand after an assignment sign or a quote with at most spaces after the sign."""
+    after = np.append(data[1:], 0)
+    after[offsets[1:] - 1] = 0
+    # An equals sign before a value parts it from its name; others may be padding.
+    starts, ends = _runs(_TOKEN[data] & ~((data == ord("=")) & _TOKEN[after] & (after != ord("="))), offsets, 1)
+    words, stops = _runs(~_SPACE[data], offsets, 1)
+    opened = np.concatenate(([0], np.cumsum(_SIGN[data] | _QUOTE[data])))
+    word = np.searchsorted(words, starts, side="right") - 1
+    text = np.searchsorted(offsets, words, side="right")
+    follows = np.zeros(len(words), bool)
+    follows[1:] = _SIGN[data[stops[:-1] - 1]] & (text[1:] == text[:-1])
+    chosen = (ends - starts >= LEAST_CANDIDATE) | (opened[starts] > opened[words[word]]) | follows[word]
+    return np.stack([starts[chosen], ends[chosen]], axis=1)
 
 
 def _views(data: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +150,8 @@ class CharacterNetwork:
 def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> CharacterNetwork:
     """A network that learned from at most ``sample`` candidates of either class, chosen by hash.
 
-    True findings are candidates that the patterns cover. Without examples of
+    True findings are candidates that the patterns cover, except for the names
+    that values are assigned to. Without examples of
     both classes the network reports nothing.
     """
 
@@ -144,8 +160,10 @@ def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Char
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 found, spans = _findings(data, offsets)
                 views, owner = _views(data, spans)
+                names = np.array([s for s, kind, _ in found if kind == 0], np.int64)
+                named = np.searchsorted(names, spans[:, 1]) > np.searchsorted(names, spans[:, 0])
                 if len(views):
-                    yield pa.RecordBatch.from_arrays([pa.array(_covered(found, spans)[owner]), pa.array([v.tobytes() for v in views], pa.binary())], ["secret", "view"])
+                    yield pa.RecordBatch.from_arrays([pa.array((_covered(found, spans) & ~named)[owner]), pa.array([v.tobytes() for v in views], pa.binary())], ["secret", "view"])
 
     examples = docs.select("text").mapInArrow(label, "secret boolean, view binary").distinct()
     chosen = [examples.where(F.col("secret") == s).orderBy(F.xxhash64("view")).limit(sample).toPandas() for s in (True, False)]

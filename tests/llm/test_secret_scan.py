@@ -47,6 +47,16 @@ def test_network_adds_strings_like_those_it_learned(spark):
     assert np.mean([found[i] for i in range(50)]) > 0.8 and sum(found[100 + i] for i in range(50)) <= 2
 
 
+def test_short_and_letter_only_strings_are_judged(spark):
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ", k=n))
+    docs = [(i, f"some words token = {some(rng.randrange(8, 24))} and more" if i % 2 else f"he said: {rng.choice(['hello', 'well', 'internationalisation'])} {i}") for i in range(800)]
+    network = train(spark.createDataFrame(docs, "doc_id long, text string"))
+    texts = ["pwd=QXKVWZRTPL", "pwd: \"QXKVWZRTPL\"", "see QXKVWZRTPLMNBDFGHJ there", "he said: hello 801"]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), network).collect()
+    assert {r.doc_id: [texts[r.doc_id][s["first"]:s["last"]] for s in r.spans] for r in rows} == {0: ["QXKVWZRTPL"], 1: ["QXKVWZRTPL"], 2: ["QXKVWZRTPLMNBDFGHJ"], 3: []}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "plain text")], "doc_id long, text string")
     assert [r.spans for r in find_secrets(docs, train(docs)).collect()] == [[]]
