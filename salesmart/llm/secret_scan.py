@@ -87,14 +87,15 @@ def _candidates(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack([starts[chosen], ends[chosen]], axis=1)
 
 
-def _views(data: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What the network reads of each span: pieces that cover it whole, with context, and whose they are."""
+def _views(data: np.ndarray, offsets: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the network reads of each span: pieces that cover it whole, with context from the same text, and whose they are."""
     step = VIEW - BEFORE - 8
     counts = -(-(spans[:, 1] - spans[:, 0]) // step)
     owner = np.repeat(np.arange(len(spans)), counts)
     start = spans[owner, 0] + (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * step
     at = start[:, None] - BEFORE + np.arange(VIEW)
-    inside = (at >= 0) & (at < len(data))
+    text = np.searchsorted(offsets, start, side="right")[:, None]
+    inside = (at >= offsets[text - 1]) & (at < offsets[np.minimum(text, len(offsets) - 1)])
     return np.where(inside, _LETTERS[data[np.clip(at, 0, max(len(data) - 1, 0))]], 0).astype(np.uint8), owner
 
 
@@ -159,7 +160,7 @@ def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Char
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 found, spans = _findings(data, offsets)
-                views, owner = _views(data, spans)
+                views, owner = _views(data, offsets, spans)
                 names = np.array([s for s, kind, _ in found if kind == 0], np.int64)
                 named = np.searchsorted(names, spans[:, 1]) > np.searchsorted(names, spans[:, 0])
                 if len(views):
@@ -209,7 +210,7 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 found, spans = _findings(data, offsets)
                 spans = spans[~_covered(found, spans)]
-                views, owner = _views(data, spans)
+                views, owner = _views(data, offsets, spans)
                 score = np.zeros(len(spans))
                 np.maximum.at(score, owner, shared.value.score(views))
                 found = sorted(found + [(int(s), 3, int(e)) for s, e in spans[score >= shared.value.threshold]])

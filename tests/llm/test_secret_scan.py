@@ -4,7 +4,7 @@ import random
 import re
 
 import numpy as np
-from salesmart.llm.secret_scan import find_secrets, train
+from salesmart.llm.secret_scan import _findings, _views, find_secrets, train
 
 PATTERNS = [
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE), 2, 6),
@@ -57,6 +57,16 @@ def test_short_and_letter_only_strings_are_judged(spark):
     assert {r.doc_id: [texts[r.doc_id][s["first"]:s["last"]] for s in r.spans] for r in rows} == {0: ["QXKVWZRTPL"], 1: ["QXKVWZRTPL"], 2: ["QXKVWZRTPLMNBDFGHJ"], 3: []}
 
 
+def test_strings_are_read_without_other_texts():
+    text = b"a4b5c6d7e8f9g0h1i2"
+
+    def views(*texts):
+        data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        return _views(data, offsets, _findings(data, offsets)[1])[0]
+
+    assert (views(b"before =", b"", text, b"", b"after") == views(text)).all()
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "plain text")], "doc_id long, text string")
     assert [r.spans for r in find_secrets(docs, train(docs)).collect()] == [[]]
