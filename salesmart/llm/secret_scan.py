@@ -5,8 +5,9 @@ other long strings, and those of any length that are assigned or quoted, are
 candidates for a character convolutional network, which reads them with the
 characters around them. It learns from the patterns' findings against other
 candidates, with the context of some left out so that it judges the strings
-themselves. Its scores are calibrated, and its threshold is the highest that
-keeps the required recall on findings held out.
+themselves. Its scores are calibrated. It reports what is more likely a credential
+than not, and less likely strings as far as the required recall needs them, on
+findings held out and read without what stands before them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +154,8 @@ def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Char
     """A network that learned from at most ``sample`` candidates of either class, chosen by hash.
 
     True findings are candidates that the patterns cover, except for the names
-    that values are assigned to. Without examples of
+    that values are assigned to. Different strings count each, even if the
+    network cannot tell them apart. Without examples of
     both classes the network reports nothing.
     """
 
@@ -164,10 +167,11 @@ def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Char
                 names = np.array([s for s, kind, _ in found if kind == 0], np.int64)
                 named = np.searchsorted(names, spans[:, 1]) > np.searchsorted(names, spans[:, 0])
                 if len(views):
-                    yield pa.RecordBatch.from_arrays([pa.array((_covered(found, spans) & ~named)[owner]), pa.array([v.tobytes() for v in views], pa.binary())], ["secret", "view"])
+                    yield pa.RecordBatch.from_arrays([pa.array((_covered(found, spans) & ~named)[owner]), pa.array([v.tobytes() for v in views], pa.binary()),
+                                                             pa.array([crc32(data[s:e]) for s, e in spans[owner].tolist()], pa.int64())], ["secret", "view", "string"])
 
-    examples = docs.select("text").mapInArrow(label, "secret boolean, view binary").distinct()
-    chosen = [examples.where(F.col("secret") == s).orderBy(F.xxhash64("view")).limit(sample).toPandas() for s in (True, False)]
+    examples = docs.select("text").mapInArrow(label, "secret boolean, view binary, string long").distinct()
+    chosen = [examples.where(F.col("secret") == s).orderBy(F.xxhash64("view", "string")).limit(sample).toPandas() for s in (True, False)]
     rng = np.random.default_rng(1)
     network = CharacterNetwork(rng.normal(0, 0.2, (WIDTH, SYMBOLS, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, 2 * FILTERS + 1), np.array([1.0, 0.0]), 2.0)
     if min(map(len, chosen)) < 8:
@@ -180,7 +184,9 @@ def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Char
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(z @ network.scale, -30, 30)))
         network.scale = network.scale + np.clip(np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + 0.1 * np.eye(2), z.T @ (y - p) - 0.1 * (network.scale - [1, 0])), -1, 1)
-    network.threshold = max(0.5, float(np.quantile(network.score(views[held][y == 1]), 1 - recall)))
+    bare = views[held][y == 1]
+    bare[:, :BEFORE] = 0
+    network.threshold = min(0.5, float(np.quantile(network.score(bare), 1 - recall, method="lower")))
     return network
 
 

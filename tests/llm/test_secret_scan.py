@@ -67,6 +67,16 @@ def test_strings_are_read_without_other_texts():
     assert (views(b"before =", b"", text, b"", b"after") == views(text)).all()
 
 
+def test_threshold_keeps_the_recall_of_bare_strings(spark):
+    rng = random.Random(8)
+    some = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20))
+    # Without their names, credentials look like the other strings.
+    docs = [(i, f"words {'token = ' if i % 2 else 'number : '}{some()} end") for i in range(1600)]
+    network = train(spark.createDataFrame(docs, "doc_id long, text string"))
+    bare = spark.createDataFrame([(i, f"{some()} end") for i in range(400)], "doc_id long, text string")
+    assert np.mean([len(r.spans) > 0 for r in find_secrets(bare, network).collect()]) > 0.93
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "plain text")], "doc_id long, text string")
     assert [r.spans for r in find_secrets(docs, train(docs)).collect()] == [[]]
