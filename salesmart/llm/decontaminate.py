@@ -23,6 +23,8 @@ from salesmart.llm.words import ALPHANUMERIC, hash_words, text_blocks
 
 #: Consecutive words of an item that count as a leak; shorter items count whole.
 WINDOW = 10
+#: Words of an item that are cut out of any document; fewer may stand there by chance.
+LEAST_CUT = 8
 #: Bytes of item text that one automaton takes; more items are matched in turns.
 AUTOMATON_BYTES = 64 << 20
 #: Words that a lane reads.
@@ -150,8 +152,11 @@ class ItemAutomaton:
             states[where[own]], matched[where[own]] = now[own], far[own]
         return states, matched
 
-    def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int, int, int]], set[str]]]:
-        """For each text: number of words, word and byte ranges found, and the items."""
+    def matches(self, data: np.ndarray, offsets: np.ndarray, share: float | None = None) -> Iterator[tuple[int, list[tuple[int, int, int, int]], set[str]]]:
+        """For each text: number of words, word and byte ranges found, and the items.
+
+        With ``share``, a match of under ``LEAST_CUT`` words counts only if it is more than that share of the text.
+        """
         hashes, bounds, begins, ends = hash_words(data, offsets, ALPHANUMERIC)
         if len(self.words):
             slot = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -168,6 +173,9 @@ class ItemAutomaton:
         whole = self.is_short[states] & (matched == self.length[states])
         long = np.where(matched >= self.window, self.window, np.where(whole, matched, self.short_suffix[states]))
         hits = np.flatnonzero(long)
+        if share is not None:
+            size = np.diff(bounds)[np.searchsorted(bounds, hits, side="right") - 1]
+            hits = hits[(long[hits] >= min(LEAST_CUT, self.window)) | (long[hits] > share * size)]
         cuts = np.searchsorted(hits, bounds)
         for i in range(len(bounds) - 1):
             spans: list[list[int]] = []
@@ -213,7 +221,7 @@ def _cut(texts: pa.Array, spans: list[list[dict]]) -> pa.Array:
     return pa.array(out, texts.type)
 
 
-def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES, cut: bool = False) -> DataFrame:
+def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES, cut: float | None = None) -> DataFrame:
     """Columns ``keep`` of ``docs`` with what benchmark items share with each text.
 
     Adds ``n_words``; ``spans``, the word and byte ranges covered by ``window``
@@ -222,7 +230,8 @@ def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window:
     non-ASCII characters, letters A-Z in lower case. Null text has no words, and
     items without words or id match nothing. Items are matched in as many turns
     as their total size needs, so that an automaton never outgrows an executor.
-    With ``cut``, a kept column ``text`` comes without the ranges found.
+    With ``cut``, a kept column ``text`` comes without the ranges found, and items
+    of under ``LEAST_CUT`` words count only where one is more than that share of the text.
     """
     spark = docs.sparkSession
     added = [f.split(" ")[0] for f in ("n_words", "spans", "items")]
@@ -239,17 +248,17 @@ def match_items(docs: DataFrame, benchmark: DataFrame, keep: list[str], window:
         passed = [c for c in docs.columns if c not in added and (c in keep or not last)]
         fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*passed).schema]
 
-        def match(batches: Iterator[pa.RecordBatch], automaton=automaton, passed=passed, turn=turn, cut=cut and last) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch], automaton=automaton, passed=passed, turn=turn, last=last) -> Iterator[pa.RecordBatch]:
             spans_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("first", "last", "first_byte", "last_byte")]))
             for batch in batches:
                 for first, end, data, offsets in text_blocks(batch.column("text")):
                     rows = batch.slice(first, end - first)
-                    counts, spans, found = zip(*automaton.value.matches(data, offsets), strict=True)
+                    counts, spans, found = zip(*automaton.value.matches(data, offsets, cut), strict=True)
                     if turn:
                         spans = [_merged([tuple(s.values()) for s in a], b) for a, b in zip(rows.column("spans").to_pylist(), spans, strict=True)]
                         found = [b.union(a) for a, b in zip(rows.column("items").to_pylist(), found, strict=True)]
                     spans = [[dict(zip(("first", "last", "first_byte", "last_byte"), s, strict=True)) for s in x] for x in spans]
-                    columns = [_cut(rows.column(c), spans) if cut and c == "text" else rows.column(c) for c in passed]
+                    columns = [_cut(rows.column(c), spans) if cut is not None and last and c == "text" else rows.column(c) for c in passed]
                     yield pa.RecordBatch.from_arrays(
                         columns + [pa.array(counts, pa.int64()), pa.array(spans, spans_type), pa.array([sorted(x) for x in found], pa.list_(pa.string()))],
                         [*passed, *added])
@@ -264,14 +273,16 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5,
     """``docs`` without the passages of benchmark items.
 
     Every matched stretch is cut out of the text and ``n_chars`` follows; a
-    document of whose words more than ``max_share`` match is dropped. Other
+    document of whose words more than ``max_share`` match is dropped. Items of
+    under ``LEAST_CUT`` words, such as one-word answers, stay unless one makes up
+    more than that share of the document. Other
     documents stay as they are, and so do other columns, whatever their names.
     """
     return passing_others(docs, ("text", "n_chars"), lambda d: _without_leaks(d, benchmark, max_share, window))
 
 
 def _without_leaks(docs: DataFrame, benchmark: DataFrame, max_share: float, window: int) -> DataFrame:
-    matched = match_items(docs, benchmark, docs.columns, window, cut=True)
+    matched = match_items(docs, benchmark, docs.columns, window, cut=max_share)
     covered = F.aggregate("spans", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
     clean = matched.where(covered <= max_share * F.col("n_words"))
     if "n_chars" in docs.columns:

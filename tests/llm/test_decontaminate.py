@@ -56,6 +56,14 @@ def test_leaks_are_cut_and_clean_documents_stay(spark):
     assert kept[2].text == "nothing here" and kept[4].text is None and set(kept) == {1, 2, 4}
 
 
+def test_short_items_stay_in_longer_documents(spark):
+    items = [(1, "Yes"), (2, "Paris"), (3, "a phrase that has just eight words here")]
+    texts = ["Yes, Paris is large", "Yes. Paris. Yes, yes", "Paris", "Look: a phrase that has just eight words here, and then some more words follow it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    kept = {r.doc_id: r.text for r in remove_leaks(docs, spark.createDataFrame(items, "item_id int, text string")).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 3: "Look: , and then some more words follow it"}
+
+
 def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     none = docs.limit(0).select(F.col("doc_id").alias("item_id"), "text")
