@@ -24,7 +24,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").where("quality is not null").distinct()
     labelled = quality.features(docs.select("doc_id", "text").join(labels, "doc_id"), ["quality"])
     model = quality.train(stored(labelled, "labelled-features"))
-    good = lambda d: quality.scored_texts(d, model).where("score >= 0.5").select(d.columns)
+    good = lambda d: quality.scored_texts(d, model).where(F.col("score") >= quality.ACCEPTED).select(d.columns)
     return passing_others(docs, ("text",), good)
 
 

@@ -31,3 +31,10 @@ def test_every_stage_takes_effect(spark, tmp_path, table):
     assert {260, 261, 262, 263} <= quality and quality - distinct == {260, 261}
     assert distinct - clean == {263}
     assert mixed <= clean and tokens == mixed and current.count() >= len(mixed)
+
+
+def test_quality_stage_keeps_only_accepted_documents(spark, tmp_path, table, monkeypatch):
+    docs = [(i, ("plain words " if i % 2 else "$$$ !!! ") * (5 + i % 7)) for i in range(80)]
+    root = table(tmp_path, documents=(docs, "doc_id long, text string"), labels=([(i, i % 2) for i in range(80)], "doc_id long, quality int"))
+    monkeypatch.setattr(corpus_pipeline.quality, "ACCEPTED", 1.5)
+    assert corpus_pipeline.drop_low_quality(spark, spark.read.parquet(f"{root}/documents.parquet"), root).isEmpty()
