@@ -41,8 +41,9 @@ END = np.int64(mix(np.array([0x656E64], np.uint64)).view(np.int64)[0])
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and groups of all words, each text followed by its end, and where the texts begin."""
     hashes, bounds, begins, ends = hash_words(data, offsets, SPACED)
-    last = data[ends - 1].astype(np.int64)
-    before = np.where(ends - begins > 1, data[np.maximum(ends - 2, 0)], 0).astype(np.int64)
+    lower = lambda x: np.where((x >= ord("A")) & (x <= ord("Z")), x + 32, x).astype(np.int64)
+    last = lower(data[ends - 1])
+    before = lower(np.where(ends - begins > 1, data[np.maximum(ends - 2, 0)], 0))
     where = np.arange(len(hashes)) + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     size = len(hashes) + len(bounds) - 1
     tokens, groups = np.full(size, END), np.zeros(size, np.int64)

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from salesmart.llm import language_model
 from salesmart.llm.language_model import score_documents
 
@@ -30,6 +31,11 @@ def test_scores(spark, monkeypatch):
     assert all(r.score < 0 for r in rows) and sum(r.score for r in long) > sum(r.base_score for r in long)
 
 
+def test_group_ignores_the_case_of_letters():
+    groups = lambda text: language_model._tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[1].tolist()
+    assert groups(b"WORD A eND") == groups(b"word a end")
+
+
 def test_without_training_text_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_documents(docs, docs.limit(0)).first()
