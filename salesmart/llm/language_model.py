@@ -5,7 +5,9 @@ model's classes. A class is predicted from the two before it: their vectors add
 up, and the product with a class's own vector scores it. Every task trains on
 the documents it reads, by noise-contrastive estimation, and Spark averages
 the parameters. One batched matrix product then gives the normalising constant
-of each pair of classes. Within its group a word counts by its frequency.
+of each pair of classes. Within its group a word is the leaf of a binary tree, whose
+nodes each have a trained vector that decides by the same context. They start from
+the words' frequencies. Words too rare to be held share a leaf and count by frequency.
 
 Word counts cover all training documents. The frequent ones go to every task;
 rarer words of a document meet their counts in a join.
@@ -31,6 +33,8 @@ FREQUENT, GROUPS, DEPTH = 640, 128, 16
 HELD_COUNTS = 1 << 19
 #: Rounds of training, each on its share of the documents; words a step reads, and noise samples for all of them.
 ROUNDS, STEP, NOISE = 2, 2048, 32
+#: Parts in which trained parameters are added up.
+PARTS = 16
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 1 << 21
 
@@ -93,6 +97,10 @@ class Model:
     each class, ``total`` and ``distinct`` those of the training text.
     ``before`` has the context vectors by distance and class, ``after`` and
     ``bias`` score the next class, ``norm`` is the log of each context's sum.
+    A class's words are the leaves of a heap: ``leaves`` has each word's place in
+    it, ``sizes`` the number of leaves, of which the first is for all words not
+    held, with the weight ``others``. Its nodes begin at ``bases`` in ``nodes``,
+    which has a vector and a bias for each.
     """
 
     words: np.ndarray
@@ -105,15 +113,58 @@ class Model:
     before: np.ndarray
     after: np.ndarray
     bias: np.ndarray
+    leaves: np.ndarray
+    sizes: np.ndarray
+    bases: np.ndarray
+    others: np.ndarray
+    nodes: np.ndarray
     norm: np.ndarray | None = None
 
-    def look_up(self, tokens: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each token, 0 if not held here, and its class."""
+    def look_up(self, tokens: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count of each token, 0 if not held here, its class and its leaf there."""
         if not len(self.words):
-            return np.zeros(len(tokens), np.int64), groups
+            return np.zeros(len(tokens), np.int64), groups, self.sizes[groups]
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         held = self.words[at] == tokens
-        return np.where(held, self.counts[at], 0), np.where(held, self.classes[at], groups)
+        classes = np.where(held, self.classes[at], groups)
+        return np.where(held, self.counts[at], 0), classes, np.where(held, self.leaves[at], self.sizes[classes])
+
+    def decisions(self, classes: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level from the leaves: which tokens pass a node, the node, and 1 or -1 for the side taken."""
+        rows = np.flatnonzero(leaves > 1)
+        at, base = leaves[rows], self.bases[classes[rows]]
+        while len(rows):
+            yield rows, base + (at >> 1), (2 * (at & 1) - 1).astype(np.float32)
+            at = at >> 1
+            more = at > 1
+            rows, at, base = rows[more], at[more], base[more]
+
+    def context(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """What nodes decide by: the vectors of both classes before, added up, and 1."""
+        return np.column_stack([self.before[0, one] + self.before[1, two], np.ones(len(one), np.float32)])
+
+    def trained_nodes(self, one: np.ndarray, two: np.ndarray, classes: np.ndarray, leaves: np.ndarray, squares: np.ndarray, visits: np.ndarray) -> None:
+        """One step on the logistic loss of all decisions, on this task's own copy of the nodes."""
+        levels = list(self.decisions(classes, leaves))
+        if not levels:
+            return
+        rows, nodes, sides = (np.concatenate(x) for x in zip(*levels, strict=True))
+        order = np.argsort(nodes)
+        rows, nodes, sides = rows[order], nodes[order], sides[order]
+        h = self.context(one, two)[rows]
+        error = sides / (1 + np.exp(np.clip(sides * np.einsum("ij,ij->i", h, self.nodes[nodes]), -30, 30)))
+        starts = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
+        gradient, own = np.add.reduceat(error[:, None] * h, starts), nodes[starts]
+        squares[own] += gradient ** 2
+        self.nodes[own] += 0.1 * gradient / np.sqrt(squares[own])
+        visits[own] += np.diff(np.append(starts, len(nodes)))
+
+    def within(self, classes: np.ndarray, leaves: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """log10 of each leaf's probability in its class."""
+        h, total = self.context(one, two), np.zeros(len(classes))
+        for rows, nodes, sides in self.decisions(classes, leaves):
+            total[rows] -= np.log1p(np.exp(np.clip(-sides * np.einsum("ij,ij->i", h[rows], self.nodes[nodes]), -30, 30)))
+        return total / np.log(10)
 
     def contexts(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes one and two places before each token; before a text stands the class after all others."""
@@ -165,6 +216,17 @@ class Model:
         return (np.einsum("ij,ij->i", h, self.after[classes]) + self.bias[classes] - self.norm[one, two]) / np.log(10)
 
 
+def _heap(weights: np.ndarray) -> np.ndarray:
+    """For each node of a heap over leaves of these weights, the log odds of its second side; node 0 is unused."""
+    n = len(weights)
+    sums = np.concatenate([np.zeros(n), weights])
+    for level in range(n.bit_length() - 1, -1, -1):
+        nodes = np.arange(1 << level, min(2 << level, n))
+        sums[nodes] = sums[2 * nodes] + sums[2 * nodes + 1]
+    nodes = np.arange(1, n)
+    return np.concatenate([[0], np.log(sums[2 * nodes + 1] / sums[2 * nodes])])
+
+
 def initial_model(counts: DataFrame, held: int = HELD_COUNTS) -> Model:
     """A model that knows the stored ``counts`` but no contexts yet.
 
@@ -191,54 +253,78 @@ def initial_model(counts: DataFrame, held: int = HELD_COUNTS) -> Model:
     np.subtract.at(words, head["kind"].to_numpy(), 1)
     np.subtract.at(tokens, head["kind"].to_numpy(), head["n"].to_numpy())
     words[GROUPS:GROUPS + own], tokens[GROUPS:GROUPS + own] = 1, head["n"]
+    leaves, sizes, others, odds = np.ones(len(top), np.int64), np.ones(k, np.int64), np.ones(k), []
+    n = top["n"].to_numpy(np.int64)
+    by_class = np.argsort(classes, kind="stable")
+    cuts = np.searchsorted(classes[by_class], np.arange(GROUPS + 1))
+    for group in range(GROUPS):
+        members = by_class[cuts[group]:cuts[group + 1]]
+        # One more for each word and one for all unseen words.
+        others[group] = tokens[group] - n[members].sum() + words[group] - len(members) + 1
+        sizes[group] = len(members) + 1
+        leaves[members] = sizes[group] + 1 + np.arange(len(members))
+        odds.append(_heap(np.concatenate([[others[group]], n[members] + 1.0])))
+    bases = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    nodes = np.zeros((sizes[:GROUPS].sum(), DEPTH + 1), np.float32)
+    nodes[:, DEPTH] = np.concatenate(odds)
     order = np.argsort(top["word"].to_numpy())
     rng = np.random.default_rng(0)
     vectors = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     bias = np.log((tokens + 1.0) / (tokens + 1.0).sum()).astype(np.float32)
     return Model(top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order], classes[order], words, tokens, int(total), int(distinct),
-                 vectors(2, k + 1, DEPTH), vectors(k, DEPTH), bias)
+                 vectors(2, k + 1, DEPTH), vectors(k, DEPTH), bias, leaves[order], sizes, bases, others, nodes)
 
 
 def train_round(docs: DataFrame, model: Model) -> Model:
     """``model`` trained on all ``docs``: each task on its own, then the mean by number of tokens."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    schema = "weight double, parameters binary"
+    schema = "part int, sums binary"
     join = lambda m: np.concatenate([x.ravel() for x in (m.before, m.after, m.bias)]).astype(np.float64)
+    row = lambda part, sums: pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["part", "sums"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = shared.value
-        own = replace(start, before=start.before.copy(), after=start.after.copy(), bias=start.bias.copy())
-        rng, memory, seen = np.random.default_rng(TaskContext.get().partitionId()), {}, 0
+        start, task = shared.value, TaskContext.get().partitionId()
+        own = replace(start, before=start.before.copy(), after=start.after.copy(), bias=start.bias.copy(), nodes=start.nodes.copy())
+        rng, memory, seen = np.random.default_rng(task), {}, 0
+        squares, visits = np.ones_like(own.nodes), np.zeros(len(own.nodes), np.float32)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 tokens, groups, bounds = _tokens(data, offsets)
-                _, classes = own.look_up(tokens, groups)
+                _, classes, leaves = own.look_up(tokens, groups)
                 one, two = own.contexts(classes, bounds)
                 order = rng.permutation(len(classes))
                 for at in range(0, len(order), STEP):
                     part = order[at:at + STEP]
                     own.trained(one[part], two[part], classes[part], memory, rng)
+                    own.trained_nodes(one[part], two[part], classes[part], leaves[part], squares, visits)
                 seen += len(order)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([(join(own) * seen).tobytes()], pa.binary())], ["weight", "parameters"])
+            yield row(PARTS + task % PARTS, np.append(join(own) * seen, seen))
+            # Zero for nodes not met here, so these take little room once compressed.
+            for part in range(PARTS):
+                met = visits[part::PARTS, None]
+                yield row(part, np.column_stack([(own.nodes[part::PARTS] - start.nodes[part::PARTS]) * met, met]))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight, total = 0.0, 0.0
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            weight += sum(batch.column("weight").to_pylist())
-            for x in batch.column("parameters"):
-                total = total + np.frombuffer(x.as_py())
-        if weight:
-            yield pa.RecordBatch.from_arrays([pa.array([weight]), pa.array([total.tobytes()], pa.binary())], ["weight", "parameters"])
+            for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
+                totals[part] = totals.get(part, 0.0) + np.frombuffer(sums.as_py(), np.float32).astype(np.float64)
+        for part, sums in totals.items():
+            yield row(part, sums)
 
-    sums = docs.select("text").mapInArrow(learn, schema).repartition(16).mapInArrow(add, schema).collect()
+    sums = {r.part: np.frombuffer(r.sums, np.float32) for r in docs.select("text").mapInArrow(learn, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect()}
     if not sums:
         return model
-    mean = sum(np.frombuffer(r.parameters) for r in sums) / sum(r.weight for r in sums)
+    total = sum(x.astype(np.float64) for part, x in sums.items() if part >= PARTS)
     cuts = np.cumsum([model.before.size, model.after.size])
-    before, after, bias = (x.astype(np.float32) for x in np.split(mean, cuts))
-    return replace(model, before=before.reshape(model.before.shape), after=after.reshape(model.after.shape), bias=bias)
+    before, after, bias = (x.astype(np.float32) for x in np.split(total[:-1] / total[-1], cuts))
+    nodes = model.nodes.copy()
+    for part in range(PARTS):
+        moved = sums[part].reshape(-1, DEPTH + 2)
+        nodes[part::PARTS] += moved[:, :-1] / np.maximum(moved[:, -1:], 1)
+    return replace(model, before=before.reshape(model.before.shape), after=after.reshape(model.after.shape), bias=bias, nodes=nodes)
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -261,16 +347,14 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = shared.value, TaskContext.get().partitionId() << 33
-        # Of its group's tokens, one more for each word and one for all unseen words.
-        within = np.log10(model.class_tokens + model.class_words + 1.0)
-        within[GROUPS:] = 0
+        others = np.log10(model.others)
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 tokens, groups, bounds = _tokens(data, offsets)
-                counts, classes = model.look_up(tokens, groups)
+                counts, classes, leaves = model.look_up(tokens, groups)
                 one, two = model.contexts(classes, bounds)
                 frequency = np.log10(counts + 1.0)
-                value = model.log_probabilities(classes, one, two) - within[classes] + np.where(classes < GROUPS, frequency, 0)
+                value = model.log_probabilities(classes, one, two) + model.within(classes, leaves, one, two) - np.where(counts == 0, others[classes], 0)
                 rare = np.flatnonzero(counts == 0) if not everything else np.empty(0, np.int64)
                 sums = lambda x: np.add.reduceat(x, bounds[:-1])
                 yield pa.RecordBatch.from_arrays([

@@ -31,6 +31,17 @@ def test_scores(spark, monkeypatch):
     assert all(r.score < 0 for r in rows) and sum(r.score for r in long) > sum(r.base_score for r in long)
 
 
+def test_words_of_one_group_are_told_apart_by_context(spark, monkeypatch):
+    # No word but the most frequent ones has a class of its own; the others all end alike.
+    monkeypatch.setattr(language_model, "FREQUENT", 3)
+    rng = random.Random(2)
+    pairs = lambda swap: " ".join(f"{'left' if side != swap else 'right'} {'abcdefgh'[rng.randrange(4) + 4 * side]}ing" for side in rng.choices((0, 1), k=100))
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = score_documents(frame([pairs(0), pairs(1)]), frame([pairs(1) for _ in range(600)])).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[1] > score[0] + 20
+
+
 def test_group_ignores_the_case_of_letters():
     groups = lambda text: language_model._tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[1].tolist()
     assert groups(b"WORD A eND") == groups(b"word a end")
