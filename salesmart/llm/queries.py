@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, language_model, mixing, near_dedup, quality, secret_scan, token_files, url_filter, vector_search, warc
+from salesmart.llm import decontaminate, language_model, mixing, near_dedup, quality, secret_scan, target_sampling, token_files, url_filter, vector_search, warc, word_bpe
 from salesmart.llm.storage import stored
 from salesmart.session import scratch_path
 from salesmart.sources.tables import read_table
@@ -26,6 +26,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_word_tokenizer() -> str:
+    """Path of the tokenizer with word ends in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     """CRC-32 of an id's decimal digits modulo ``divisor``, which splits documents into folds."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % divisor, F.lit(0))
@@ -109,3 +114,17 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all."""
     return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_words_encoded(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document encoded within words and decoded again: number of ids and digests of ids and text."""
+    path = tokenizer or default_word_tokenizer()
+    rows = word_bpe.decode(word_bpe.encode(read_table(spark, root, "documents"), path), path)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
+    return rows.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn for words like those of the benchmark."""
+    return target_sampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), percent=10)
