@@ -5,9 +5,9 @@ model's classes. A class is predicted from the two before it: their vectors add
 up, and the product with a class's own vector scores it. Every task trains on
 the documents it reads, by noise-contrastive estimation, and Spark averages
 the parameters. One batched matrix product then gives the normalising constant
-of each pair of classes. Within its group a word is the leaf of a binary tree, whose
-nodes each have a trained vector that decides by the same context. They start from
-the words' frequencies. Words too rare to be held share a leaf and count by frequency.
+of each pair of classes. Within its group a word is predicted in the same way from
+the same context: the most frequent ones have vectors of their own, all others
+share one place there and count by frequency.
 
 Word counts cover all training documents. The frequent ones go to every task;
 rarer words of a document meet their counts in a join.
@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
@@ -29,10 +29,14 @@ from salesmart.llm.words import SPACED, hash_words, mix, text_blocks
 
 #: Words with a class of their own, groups of other words, and length of the class vectors.
 FREQUENT, GROUPS, DEPTH = 640, 128, 16
-#: Words whose counts every task holds, 16 bytes each.
+#: Places of a group: one for each of its most frequent words, and the first for all others.
+PLACES = 256
+#: Words whose counts every task holds, 16 bytes each; those of others are joined to the tokens.
 HELD_COUNTS = 1 << 19
 #: Rounds of training, each on its share of the documents; words a step reads, and noise samples for all of them.
 ROUNDS, STEP, NOISE = 2, 2048, 32
+#: Words of one group that a step reads, and how far a step goes.
+GROUP_STEP, GROUP_RATE = 256, 0.1
 #: Parts in which trained parameters are added up.
 PARTS = 16
 #: Distinct words that a task counts before it passes them on.
@@ -92,79 +96,88 @@ def _added(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Model:
     """Word counts that every task holds and the parameters of the log-bilinear model.
 
-    ``words`` are sorted hashes with their ``counts`` and ``classes``;
-    ``class_words`` and ``class_tokens`` are the numbers of words and tokens of
-    each class, ``total`` and ``distinct`` those of the training text.
-    ``before`` has the context vectors by distance and class, ``after`` and
-    ``bias`` score the next class, ``norm`` is the log of each context's sum.
-    A class's words are the leaves of a heap: ``leaves`` has each word's place in
-    it, ``sizes`` the number of leaves, of which the first is for all words not
-    held, with the weight ``others``. Its nodes begin at ``bases`` in ``nodes``,
-    which has a vector and a bias for each.
+    ``words`` are sorted hashes with their ``counts``. ``placed`` are those of
+    words with vectors of their own, with ``placed_counts``, ``classes`` and
+    ``places`` in the class. ``class_tokens`` is the number of tokens of each
+    class, ``total`` and ``distinct`` those of the training text. ``before`` has
+    the context vectors by distance and class, ``after`` and ``bias`` score the
+    next class, ``norm`` is the log of each context's sum. ``within`` scores the
+    places of each group, the bias last; ``chances`` are their shares of its
+    tokens and ``others`` the weight of the words that share the first place.
     """
 
     words: np.ndarray
     counts: np.ndarray
+    placed: np.ndarray
+    placed_counts: np.ndarray
     classes: np.ndarray
-    class_words: np.ndarray
+    places: np.ndarray
     class_tokens: np.ndarray
     total: int
     distinct: int
     before: np.ndarray
     after: np.ndarray
     bias: np.ndarray
-    leaves: np.ndarray
-    sizes: np.ndarray
-    bases: np.ndarray
+    within: np.ndarray
+    chances: np.ndarray
     others: np.ndarray
-    nodes: np.ndarray
     norm: np.ndarray | None = None
 
     def look_up(self, tokens: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count of each token, 0 if not held here, its class and its leaf there."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64), groups, self.sizes[groups]
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        held = self.words[at] == tokens
-        classes = np.where(held, self.classes[at], groups)
-        return np.where(held, self.counts[at], 0), classes, np.where(held, self.leaves[at], self.sizes[classes])
-
-    def decisions(self, classes: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level from the leaves: which tokens pass a node, the node, and 1 or -1 for the side taken."""
-        rows = np.flatnonzero(leaves > 1)
-        at, base = leaves[rows], self.bases[classes[rows]]
-        while len(rows):
-            yield rows, base + (at >> 1), (2 * (at & 1) - 1).astype(np.float32)
-            at = at >> 1
-            more = at > 1
-            rows, at, base = rows[more], at[more], base[more]
+        """Count of each token, 0 if not held here, its class and its place there."""
+        counts, classes, places = np.zeros(len(tokens), np.int64), groups, np.zeros(len(tokens), np.int64)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+            counts = np.where(self.words[at] == tokens, self.counts[at], 0)
+        if len(self.placed):
+            at = np.minimum(np.searchsorted(self.placed, tokens), len(self.placed) - 1)
+            own = self.placed[at] == tokens
+            counts = np.where(own, self.placed_counts[at], counts)
+            classes, places = np.where(own, self.classes[at], groups), np.where(own, self.places[at], 0)
+        return counts, classes, places
+
+    @staticmethod
+    def by_group(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The groups among ``classes`` and where each stands."""
+        order = np.argsort(classes, kind="stable")
+        cuts = np.searchsorted(classes[order], np.arange(GROUPS + 1))
+        for group in np.flatnonzero(np.diff(cuts)):
+            yield group, order[cuts[group]:cuts[group + 1]]
 
     def context(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """What nodes decide by: the vectors of both classes before, added up, and 1."""
+        """What places are scored by: the vectors of both classes before, added up, and 1."""
         return np.column_stack([self.before[0, one] + self.before[1, two], np.ones(len(one), np.float32)])
 
-    def trained_nodes(self, one: np.ndarray, two: np.ndarray, classes: np.ndarray, leaves: np.ndarray, squares: np.ndarray, visits: np.ndarray) -> None:
-        """One step on the logistic loss of all decisions, on this task's own copy of the nodes."""
-        levels = list(self.decisions(classes, leaves))
-        if not levels:
-            return
-        rows, nodes, sides = (np.concatenate(x) for x in zip(*levels, strict=True))
-        order = np.argsort(nodes)
-        rows, nodes, sides = rows[order], nodes[order], sides[order]
-        h = self.context(one, two)[rows]
-        error = sides / (1 + np.exp(np.clip(sides * np.einsum("ij,ij->i", h, self.nodes[nodes]), -30, 30)))
-        starts = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
-        gradient, own = np.add.reduceat(error[:, None] * h, starts), nodes[starts]
-        squares[own] += gradient ** 2
-        self.nodes[own] += 0.1 * gradient / np.sqrt(squares[own])
-        visits[own] += np.diff(np.append(starts, len(nodes)))
-
-    def within(self, classes: np.ndarray, leaves: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """log10 of each leaf's probability in its class."""
-        h, total = self.context(one, two), np.zeros(len(classes))
-        for rows, nodes, sides in self.decisions(classes, leaves):
-            total[rows] -= np.log1p(np.exp(np.clip(-sides * np.einsum("ij,ij->i", h[rows], self.nodes[nodes]), -30, 30)))
-        return total / np.log(10)
+    def trained_within(self, one: np.ndarray, two: np.ndarray, classes: np.ndarray, places: np.ndarray, squares: np.ndarray) -> None:
+        """Noise-contrastive steps for the places of each group, on this task's own copy.
+
+        The places are few, so each step weighs all of them by their chance as noise
+        instead of drawing some.
+        """
+        for group, rows in self.by_group(classes):
+            noise, own = NOISE * self.chances[group], self.within[group]
+            expected = np.log(np.maximum(noise, 1e-30))
+            for at in range(0, len(rows), GROUP_STEP):
+                part = rows[at:at + GROUP_STEP]
+                h, row = self.context(one[part], two[part]), np.arange(len(part))
+                real = 1 / (1 + np.exp(np.clip(expected - h @ own.T, -30, 30)))
+                error = -real * noise
+                error[row, places[part]] += 1 - real[row, places[part]]
+                # Few words of a group move its places little.
+                gradient = error.T @ h / GROUP_STEP
+                squares[group] += gradient ** 2
+                own += GROUP_RATE * gradient / np.sqrt(squares[group])
+
+    def log_places(self, classes: np.ndarray, places: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """log10 of each place's probability in its group; 0 for words that are a class."""
+        found = np.zeros(len(classes))
+        for group, rows in self.by_group(classes):
+            for at in range(0, len(rows), STEP):
+                part = rows[at:at + STEP]
+                scores = self.context(one[part], two[part]) @ self.within[group].T
+                top = scores.max(axis=1)
+                found[part] = scores[np.arange(len(part)), places[part]] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+        return found / np.log(10)
 
     def contexts(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes one and two places before each token; before a text stands the class after all others."""
@@ -216,21 +229,11 @@ class Model:
         return (np.einsum("ij,ij->i", h, self.after[classes]) + self.bias[classes] - self.norm[one, two]) / np.log(10)
 
 
-def _heap(weights: np.ndarray) -> np.ndarray:
-    """For each node of a heap over leaves of these weights, the log odds of its second side; node 0 is unused."""
-    n = len(weights)
-    sums = np.concatenate([np.zeros(n), weights])
-    for level in range(n.bit_length() - 1, -1, -1):
-        nodes = np.arange(1 << level, min(2 << level, n))
-        sums[nodes] = sums[2 * nodes] + sums[2 * nodes + 1]
-    nodes = np.arange(1, n)
-    return np.concatenate([[0], np.log(sums[2 * nodes + 1] / sums[2 * nodes])])
-
-
 def initial_model(counts: DataFrame, held: int = HELD_COUNTS) -> Model:
     """A model that knows the stored ``counts`` but no contexts yet.
 
-    It holds at most ``held`` words: all above the lowest frequency for which they fit.
+    It holds the counts of at most ``held`` words: all above the lowest frequency
+    for which they fit.
     """
     level = F.floor(F.log2("n") * 32)
     room, least = held, None
@@ -239,72 +242,65 @@ def initial_model(counts: DataFrame, held: int = HELD_COUNTS) -> Model:
         if room < 0:
             break
         least = row.level
-    top = counts.where(level >= least if least is not None else F.lit(False)).select("word", "kind", "n").toArrow().to_pandas()
-    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    known = counts.where(level >= least if least is not None else F.lit(False)).select("word", "n").toArrow().to_pandas().sort_values("word")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     groups = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
-    k = GROUPS + FREQUENT
-    classes = top["kind"].to_numpy(np.int64).copy()
+    # The most frequent words of each group hold those of all groups.
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("n"), "word"))
+    top = counts.select("word", "kind", "n", rank.alias("rank")).where(F.col("rank") < FREQUENT + PLACES).drop("rank").toArrow().to_pandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     own = min(FREQUENT, len(top))
-    classes[:own] = GROUPS + np.arange(own)
-    words, tokens = np.zeros(k, np.int64), np.zeros(k, np.int64)
-    words[groups["kind"]], tokens[groups["kind"]] = groups["v"], groups["n"]
-    head = top[:own]
-    np.subtract.at(words, head["kind"].to_numpy(), 1)
-    np.subtract.at(tokens, head["kind"].to_numpy(), head["n"].to_numpy())
-    words[GROUPS:GROUPS + own], tokens[GROUPS:GROUPS + own] = 1, head["n"]
-    leaves, sizes, others, odds = np.ones(len(top), np.int64), np.ones(k, np.int64), np.ones(k), []
-    n = top["n"].to_numpy(np.int64)
-    by_class = np.argsort(classes, kind="stable")
-    cuts = np.searchsorted(classes[by_class], np.arange(GROUPS + 1))
-    for group in range(GROUPS):
-        members = by_class[cuts[group]:cuts[group + 1]]
-        # One more for each word and one for all unseen words.
-        others[group] = tokens[group] - n[members].sum() + words[group] - len(members) + 1
-        sizes[group] = len(members) + 1
-        leaves[members] = sizes[group] + 1 + np.arange(len(members))
-        odds.append(_heap(np.concatenate([[others[group]], n[members] + 1.0])))
-    bases = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    nodes = np.zeros((sizes[:GROUPS].sum(), DEPTH + 1), np.float32)
-    nodes[:, DEPTH] = np.concatenate(odds)
-    order = np.argsort(top["word"].to_numpy())
+    top["place"] = top[own:].groupby("kind").cumcount() + 1
+    top = top[~(top["place"] >= PLACES)].fillna({"place": 0})
+    k = GROUPS + FREQUENT
+    kind, n, place = top["kind"].to_numpy(np.int64), top["n"].to_numpy(np.int64), top["place"].to_numpy(np.int64)
+    classes = np.where(np.arange(len(top)) < own, GROUPS + np.arange(len(top)), kind)
+    tokens, weights = np.zeros(k, np.int64), np.zeros((GROUPS, PLACES))
+    tokens[groups["kind"]] = groups["n"]
+    # One more for each word and one for all unseen words.
+    weights[:, 0] = 1
+    weights[groups["kind"], 0] += groups["n"] + groups["v"]
+    np.subtract.at(weights[:, 0], kind, n + 1)
+    np.subtract.at(tokens, kind[:own], n[:own])
+    tokens[GROUPS:GROUPS + own] = n[:own]
+    weights[kind[own:], place[own:]] = n[own:] + 1
+    chances = weights / weights.sum(axis=1, keepdims=True)
     rng = np.random.default_rng(0)
     vectors = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    bias = np.log((tokens + 1.0) / (tokens + 1.0).sum()).astype(np.float32)
-    return Model(top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order], classes[order], words, tokens, int(total), int(distinct),
-                 vectors(2, k + 1, DEPTH), vectors(k, DEPTH), bias, leaves[order], sizes, bases, others, nodes)
+    within = np.zeros((GROUPS, PLACES, DEPTH + 1), np.float32)
+    within[:, :, DEPTH] = np.log(np.maximum(chances, 1e-30))
+    order = np.argsort(top["word"].to_numpy())
+    return Model(known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64), top["word"].to_numpy(np.int64)[order], n[order], classes[order], place[order],
+                 tokens, int(total), int(distinct), vectors(2, k + 1, DEPTH), vectors(k, DEPTH), np.log((tokens + 1.0) / (tokens + 1.0).sum()).astype(np.float32),
+                 within, chances.astype(np.float32), weights[:, 0])
 
 
 def train_round(docs: DataFrame, model: Model) -> Model:
     """``model`` trained on all ``docs``: each task on its own, then the mean by number of tokens."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    schema = "part int, sums binary"
-    join = lambda m: np.concatenate([x.ravel() for x in (m.before, m.after, m.bias)]).astype(np.float64)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema, names = "part int, sums binary", ("before", "after", "bias", "within")
     row = lambda part, sums: pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["part", "sums"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, task = shared.value, TaskContext.get().partitionId()
-        own = replace(start, before=start.before.copy(), after=start.after.copy(), bias=start.bias.copy(), nodes=start.nodes.copy())
+        task = TaskContext.get().partitionId()
+        own = replace(shared.value, **{n: getattr(shared.value, n).copy() for n in names})
         rng, memory, seen = np.random.default_rng(task), {}, 0
-        squares, visits = np.ones_like(own.nodes), np.zeros(len(own.nodes), np.float32)
+        squares = np.full_like(own.within, 1e-3)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 tokens, groups, bounds = _tokens(data, offsets)
-                _, classes, leaves = own.look_up(tokens, groups)
+                _, classes, places = own.look_up(tokens, groups)
                 one, two = own.contexts(classes, bounds)
                 order = rng.permutation(len(classes))
-                for at in range(0, len(order), STEP):
-                    part = order[at:at + STEP]
+                # Short stretches of text are split too, so that little text also gives some steps.
+                step = min(STEP, len(order) // 16 + 1)
+                for at in range(0, len(order), step):
+                    part = order[at:at + step]
                     own.trained(one[part], two[part], classes[part], memory, rng)
-                    own.trained_nodes(one[part], two[part], classes[part], leaves[part], squares, visits)
+                own.trained_within(one[order], two[order], classes[order], places[order], squares)
                 seen += len(order)
         if seen:
-            yield row(PARTS + task % PARTS, np.append(join(own) * seen, seen))
-            # Zero for nodes not met here, so these take little room once compressed.
-            for part in range(PARTS):
-                met = visits[part::PARTS, None]
-                yield row(part, np.column_stack([(own.nodes[part::PARTS] - start.nodes[part::PARTS]) * met, met]))
+            yield row(task % PARTS, np.append(np.concatenate([getattr(own, n).ravel() for n in names]).astype(np.float64) * seen, seen))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -314,17 +310,12 @@ def train_round(docs: DataFrame, model: Model) -> Model:
         for part, sums in totals.items():
             yield row(part, sums)
 
-    sums = {r.part: np.frombuffer(r.sums, np.float32) for r in docs.select("text").mapInArrow(learn, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect()}
+    sums = docs.select("text").mapInArrow(learn, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect()
     if not sums:
         return model
-    total = sum(x.astype(np.float64) for part, x in sums.items() if part >= PARTS)
-    cuts = np.cumsum([model.before.size, model.after.size])
-    before, after, bias = (x.astype(np.float32) for x in np.split(total[:-1] / total[-1], cuts))
-    nodes = model.nodes.copy()
-    for part in range(PARTS):
-        moved = sums[part].reshape(-1, DEPTH + 2)
-        nodes[part::PARTS] += moved[:, :-1] / np.maximum(moved[:, -1:], 1)
-    return replace(model, before=before.reshape(model.before.shape), after=after.reshape(model.after.shape), bias=bias, nodes=nodes)
+    total = sum(np.frombuffer(r.sums, np.float32).astype(np.float64) for r in sums)
+    parts = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum([getattr(model, n).size for n in names])[:-1])
+    return replace(model, **{n: x.reshape(getattr(model, n).shape) for n, x in zip(names, parts, strict=True)})
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -351,10 +342,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column("text")):
                 tokens, groups, bounds = _tokens(data, offsets)
-                counts, classes, leaves = model.look_up(tokens, groups)
+                counts, classes, places = model.look_up(tokens, groups)
                 one, two = model.contexts(classes, bounds)
                 frequency = np.log10(counts + 1.0)
-                value = model.log_probabilities(classes, one, two) + model.within(classes, leaves, one, two) - np.where(counts == 0, others[classes], 0)
+                value = model.log_probabilities(classes, one, two) + model.log_places(classes, places, one, two)
+                shares = np.flatnonzero((places == 0) & (classes < GROUPS))
+                value[shares] += frequency[shares] - others[classes[shares]]
                 rare = np.flatnonzero(counts == 0) if not everything else np.empty(0, np.int64)
                 sums = lambda x: np.add.reduceat(x, bounds[:-1])
                 yield pa.RecordBatch.from_arrays([

@@ -42,6 +42,45 @@ def test_words_of_one_group_are_told_apart_by_context(spark, monkeypatch):
     assert score[1] > score[0] + 20
 
 
+def made_up_texts(spark, n=200):
+    rng = random.Random(8)
+    words = [a + b + c for a in "bdfgklm" for b in "aeiou" for c in ("n", "st", "x")]
+    return spark.createDataFrame([(i, " ".join(rng.choices(words, range(len(words), 0, -1), k=40))) for i in range(n)], "doc_id long, text string").repartition(2)
+
+
+def test_probabilities_of_all_words_sum_to_one(spark, monkeypatch):
+    # Few words are a class or have a place, so all three kinds occur.
+    monkeypatch.setattr(language_model, "FREQUENT", 5)
+    monkeypatch.setattr(language_model, "PLACES", 4)
+    docs = made_up_texts(spark)
+    counts = language_model.count_words(docs).cache()
+    model = language_model.train_round(docs, language_model.initial_model(counts)).normalised()
+    rows = counts.toPandas()
+    n, classes, places = model.look_up(rows["word"].to_numpy(), rows["kind"].to_numpy(np.int64))
+    assert (n == rows["n"]).all() and {0, 1, 2, 3} == set(places) and (classes >= language_model.GROUPS).sum() == 5
+    # Each group also keeps a share for unseen words; classes without words keep one for words to come.
+    groups = np.arange(len(model.bias))
+    classes, places, n = np.concatenate([classes, groups]), np.concatenate([places, 0 * groups]), np.concatenate([n, 0 * groups])
+    for one, two in ((128, 129), (7, 130), (len(groups), len(groups))):
+        before = np.full(len(classes), one), np.full(len(classes), two)
+        share = np.where((classes < language_model.GROUPS) & (places == 0), (n + 1) / model.others[np.minimum(classes, language_model.GROUPS - 1)], 1)
+        share[-language_model.FREQUENT:] = 0
+        total = (10 ** (model.log_probabilities(classes, *before) + model.log_places(classes, places, *before)) * share).sum()
+        assert abs(total - 1) < 1e-4
+
+
+def test_scores_do_not_depend_on_where_counts_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 5)
+    monkeypatch.setattr(language_model, "PLACES", 4)
+    docs = made_up_texts(spark)
+    docs.write.parquet(path := f"{spark.sparkContext.getCheckpointDir()}/held-{random.random()}")
+    docs, found = spark.read.parquet(path), []
+    for held in (1 << 19, 20, 0):
+        monkeypatch.setattr(language_model.initial_model, "__defaults__", (held,))
+        found.append({r.doc_id: r.score for r in score_documents(docs, docs).collect()})
+    assert all(abs(other[i] - s) < 1e-6 * abs(s) for other in found[1:] for i, s in found[0].items())
+
+
 def test_group_ignores_the_case_of_letters():
     groups = lambda text: language_model._tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[1].tolist()
     assert groups(b"WORD A eND") == groups(b"word a end")
