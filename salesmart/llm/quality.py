@@ -87,6 +87,11 @@ class QualityModel:
     offset: float
     slope: float = 1.0
 
+    @property
+    def informed(self) -> bool:
+        """Whether both classes had labelled documents, so that scores tell any apart."""
+        return self.slope > 0
+
     def difference(self, x: np.ndarray) -> np.ndarray:
         """Log-density as a good document less that as a bad one."""
         density = []

@@ -38,3 +38,24 @@ def test_quality_stage_keeps_only_accepted_documents(spark, tmp_path, table, mon
     root = table(tmp_path, documents=(docs, "doc_id long, text string"), labels=([(i, i % 2) for i in range(80)], "doc_id long, quality int"))
     monkeypatch.setattr(corpus_pipeline.quality, "ACCEPTED", 1.5)
     assert corpus_pipeline.drop_low_quality(spark, spark.read.parquet(f"{root}/documents.parquet"), root).isEmpty()
+
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_without_labels_no_document_is_rejected(spark, tmp_path, table):
+    docs = [(1, "Some words.", "en", "a", 11), (2, None, None, None, None), (3, "", "en", "a", 0), (1, "Some words.", "en", "a", 11)]
+    for i, labels in enumerate([[], [(1, None)], [(1, 0)], [(1, 1), (9, 0)]]):
+        root = table(tmp_path / str(i), documents=(docs, DOCS), labels=(labels, "doc_id long, quality int"))
+        frame = spark.read.parquet(f"{root}/documents.parquet")
+        assert sorted(map(str, corpus_pipeline.drop_low_quality(spark, frame, root).collect())) == sorted(map(str, frame.collect()))
+
+
+def test_odd_and_missing_documents_pass_all_stages(spark, tmp_path, table):
+    text = "One sentence of some more words, each of them clean. " * 3
+    odd = [(1, text, "en", "a", 1), (1, text, "en", "a", 1), (2, None, None, None, None), (3, "", "en", "a", 0), (4, " \n", None, "b", 2), (5, "other words", "en", None, 3)]
+    empty = dict(labels=([], "doc_id long, quality int"), benchmark=([], "item_id long, text string"))
+    root = table(tmp_path / "odd", documents=(odd, DOCS), **empty)
+    rows = corpus_pipeline.run(spark, root).collect()
+    assert {1, 5} <= {r.doc_id for r in rows} and all(r.n_tokens == len(r.tokens) and (r.n_tokens > 1) == (r.doc_id in (1, 5)) for r in rows)
+    assert corpus_pipeline.run(spark, table(tmp_path / "none", documents=([], DOCS), **empty)).collect() == []
