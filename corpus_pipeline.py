@@ -20,10 +20,18 @@ from salesmart.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model, trained on all labelled ones, takes for good rather than bad."""
+    """Documents that the quality model, trained on all labelled ones, takes for good rather than bad.
+
+    Null and empty texts are judged like any other, repeated rows alike. Where no
+    good or no bad document is labelled, nothing tells them apart and all stay.
+    Without documents there are no rows.
+    """
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").where("quality is not null").distinct()
-    labelled = quality.features(docs.select("doc_id", "text").join(labels, "doc_id"), ["quality"])
-    model = quality.train(stored(labelled, "labelled-features"))
+    # Only the short text statistics meet the labels, so texts are never shuffled.
+    labelled = quality.features(docs.select("doc_id", "text"), ["doc_id"]).join(labels, "doc_id")
+    model = quality.train(stored(labelled.select("x", "quality"), "labelled-features"))
+    if not model.informed:
+        return docs
     good = lambda d: quality.scored_texts(d, model).where(F.col("score") >= quality.ACCEPTED).select(d.columns)
     return passing_others(docs, ("text",), good)
 
@@ -39,7 +47,12 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as their source's target weight asks for."""
+    """Documents as often as their source's target weight asks for.
+
+    A null source counts as one of its own. Null and empty texts are repeated or
+    left out like others of their source. Equal rows are taken together.
+    Without documents there are no rows.
+    """
 
     def repeated(docs: DataFrame) -> DataFrame:
         mixed = mixing.mix_sources(docs).where("repeats > 0")
@@ -49,7 +62,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, read from the files they are stored in."""
+    """Token ids of all documents, read from the files they are stored in.
+
+    Null and empty texts give the end id alone, repeated rows one entry each, in
+    order of id. Without documents there are no rows.
+    """
     path = scratch_path(spark, "corpus-tokens")
     token_files.write_token_files(docs, path, default_tokenizer(), END_ID)
     return token_files.read_token_files(spark, path)
