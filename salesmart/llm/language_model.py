@@ -160,7 +160,8 @@ class Model:
             for at in range(0, len(rows), GROUP_STEP):
                 part = rows[at:at + GROUP_STEP]
                 h, row = self.context(one[part], two[part]), np.arange(len(part))
-                real = 1 / (1 + np.exp(np.clip(expected - h @ own.T, -30, 30)))
+                with np.errstate(over="ignore"):
+                    real = 1 / (1 + np.exp(expected - h @ own.T))
                 error = -real * noise
                 error[row, places[part]] += 1 - real[row, places[part]]
                 # Few words of a group move its places little.
@@ -174,9 +175,9 @@ class Model:
         for group, rows in self.by_group(classes):
             for at in range(0, len(rows), STEP):
                 part = rows[at:at + STEP]
-                scores = self.context(one[part], two[part]) @ self.within[group].T
-                top = scores.max(axis=1)
-                found[part] = scores[np.arange(len(part)), places[part]] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+                # Scores stay near the log shares of places, far below what an exponential can hold.
+                scores = np.minimum(self.context(one[part], two[part]) @ self.within[group].T, 80)
+                found[part] = scores[np.arange(len(part)), places[part]] - np.log(np.exp(scores).sum(axis=1))
         return found / np.log(10)
 
     def contexts(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
