@@ -133,3 +133,11 @@ def product_lifecycle(fact: DataFrame) -> DataFrame:
         F.min("month_id").alias("first_month_id"), F.max("month_id").alias("last_month_id"),
         F.countDistinct("month_id").alias("months_sold"), F.countDistinct("region_id").alias("regions"),
         F.sum("sales").alias("sales"))
+
+
+def sales_mart(fact: DataFrame, dim_product: DataFrame, dim_region: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every fact row with its month and all names of its region and product, null where a dimension lacks the id."""
+    return (fact.join(F.broadcast(calendar.select("month_id", "year", "month_name")), "month_id", "left")
+            .join(broadcast_if_small(dim_region), "region_id", "left")
+            .join(broadcast_if_small(dim_product), "product_id", "left")
+            .select(*fact.columns, "year", "month_name", "country", "region", "category", "product", "brand", "producer", "flavor", "base_name"))

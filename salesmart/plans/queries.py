@@ -27,7 +27,8 @@ from salesmart.functions.products import product_base_name, product_flavor
 from salesmart.operators import approx, forecast, matching, metrics, quality, reports, resolve
 from salesmart.operators.aggregate import monthly_totals, sum_sales
 from salesmart.operators.dimensions import dim_product, dim_region
-from salesmart.plans import jobs
+from salesmart.operators.restatement import restated_sales as restated
+from salesmart.plans import jobs, maintenance
 from salesmart.plans.settings import DEFAULT_SETTINGS as SETTINGS
 from salesmart.plans.settings import Settings
 from salesmart.session import scratch_path
@@ -264,6 +265,20 @@ def repair_year_after_late_file(spark: SparkSession, root: str,
     return jobs.repair_years(spark, erp, market, store, years, SETTINGS)
 
 
+def withdraw_resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact table after files that were sent twice count once, beside its former sales."""
+    store, _ = stored_backfill(spark, root)
+    return maintenance.with_old_sales(spark, store, lambda: maintenance.withdraw_resent_files(
+        spark, _erp(spark, root, True), _market(spark, root, True), store, SETTINGS))
+
+
+def open_calendar_year(spark: SparkSession, root: str, last_year: int = 2022) -> DataFrame:
+    """The stored fact table after the calendar gains the years up to ``last_year``."""
+    store, _ = stored_backfill(spark, root)
+    maintenance.open_calendar_years(spark, _erp(spark, root), _market(spark, root), store, last_year)
+    return read_fact(spark, store)
+
+
 # -------------------------------------------------------------- reports
 
 #: Reports that need nothing but a stored fact table and its dimensions.
@@ -344,6 +359,17 @@ def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, "sales_anomaly_flags")
 
 
+def publish_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """One wide table of sales with all names, written from the stored fact and dimension tables."""
+    return maintenance.publish_sales_mart(spark, stored_backfill(spark, root)[0])
+
+
+def restated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales that changed through rows landing after their month was published."""
+    dims = _dims(spark, root)
+    return restated(_erp(spark, root, True), _market(spark, root, True), dims.product, dims.region, dims.month)
+
+
 # -------------------------------------------------------------- quality
 
 def erp_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -556,3 +556,37 @@ PRODUCT_LIFECYCLE = f"""WITH {PIPELINE}
 SELECT product_id, min(month_id) AS first_month_id, max(month_id) AS last_month_id,
        count(DISTINCT month_id) AS months_sold, count(DISTINCT region_id) AS regions, sum(sales) AS sales
 FROM fact GROUP BY product_id"""
+
+RESTATED_SALES = f"""WITH {PIPELINE},
+landed AS (
+    SELECT year, month_name, sales, region_id, product_id, source_file, landed_at FROM erp_resolved
+    UNION ALL
+    SELECT year, month_name, sales, region_id, product_id, source_file, landed_at FROM market_feed
+),
+timed AS (
+    SELECT l.*, d.month_id, l.landed_at >= make_date(d.year, d.month_num, 1) + INTERVAL 2 MONTH AS late,
+           CASE WHEN isnan(sales) THEN NULL ELSE sales END AS amount
+    FROM landed l JOIN dim_month d ON l.year = d.year AND l.month_name = d.month_name
+    WHERE region_id IS NOT NULL AND product_id IS NOT NULL
+)
+SELECT region_id, product_id, month_id,
+       CASE WHEN count(*) FILTER (NOT late) > 0 THEN coalesce(sum(amount) FILTER (NOT late), 0.0) END AS published_sales,
+       coalesce(sum(amount), 0.0) AS sales, count(*) FILTER (late) AS late_rows,
+       count(DISTINCT source_file) FILTER (late) AS late_files, max(landed_at) FILTER (late) AS last_landed_at
+FROM timed GROUP BY region_id, product_id, month_id HAVING late_rows > 0"""
+
+_KEPT = PIPELINE.replace("FROM erp_feed", "FROM erp_kept").replace("FROM market_feed", "FROM market_kept")
+
+WITHDRAW_RESENT_FILES = f"""WITH resent AS ({RESENT_FILES}),
+erp_kept AS (SELECT * FROM erp_feed WHERE source_file NOT IN (SELECT resent_file FROM resent WHERE feed = 'erp')),
+market_kept AS (SELECT * FROM market_feed WHERE source_file NOT IN (SELECT resent_file FROM resent WHERE feed = 'market')),
+{_KEPT}
+SELECT f.*, o.sales AS old_sales
+FROM fact f LEFT JOIN ({SALES_FACT_BACKFILL}) o USING (region_id, product_id, month_id)"""
+
+OPEN_CALENDAR_YEAR = SALES_FACT_BACKFILL.replace("range(2017, 2022)", "range(2017, 2023)")
+
+PUBLISH_SALES_MART = f"""WITH {PIPELINE}
+SELECT f.*, m.year, m.month_name, r.country, r.region, p.category, p.product, p.brand, p.producer, p.flavor, p.base_name
+FROM fact f LEFT JOIN dim_month m USING (month_id) LEFT JOIN dim_region r USING (region_id)
+LEFT JOIN dim_product p USING (product_id)"""
