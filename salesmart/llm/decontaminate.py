@@ -25,8 +25,8 @@ from salesmart.llm.words import ALPHANUMERIC, hash_words, text_blocks
 WINDOW = 10
 #: Words of an item that are cut out of any document; fewer may stand there by chance.
 LEAST_CUT = 8
-#: Bytes of item text that one automaton takes; more items are matched in turns.
-AUTOMATON_BYTES = 64 << 20
+#: Bytes of item text that one automaton takes, 300 MB while it is built; more items are matched in turns.
+AUTOMATON_BYTES = 2 << 20
 #: Words that a lane reads.
 LANE = 64
 #: Columns that matching adds: word ranges and ids of the items found, both sorted.
