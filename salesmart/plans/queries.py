@@ -24,7 +24,7 @@ from salesmart.functions.months import (
     previous_period,
 )
 from salesmart.functions.products import product_base_name, product_flavor
-from salesmart.operators import approx, forecast, matching, metrics, quality, reports, resolve
+from salesmart.operators import approx, forecast, matching, metrics, patterns, quality, reports, resolve, summaries
 from salesmart.operators.aggregate import monthly_totals, sum_sales
 from salesmart.operators.dimensions import dim_product, dim_region
 from salesmart.operators.restatement import restated_sales as restated
@@ -295,6 +295,8 @@ STORE_REPORTS: dict[str, Callable[[DataFrame, jobs.Dimensions, Settings], DataFr
     "product_lifecycle": lambda fact, *_: reports.product_lifecycle(fact),
     "forecast_monthly_sales": lambda fact, *_: forecast.forecast_next_month(fact),
     "sales_anomaly_flags": lambda fact, *_: forecast.anomaly_flags(fact),
+    "sales_level_shifts": lambda fact, *_: patterns.level_shifts(fact),
+    "seasonally_adjusted_sales": lambda fact, _, settings: patterns.seasonally_adjusted(fact, settings.month_id(settings.last_year, 12)),
 }
 
 
@@ -359,6 +361,20 @@ def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, "sales_anomaly_flags")
 
 
+def sales_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "sales_level_shifts")
+
+
+def seasonally_adjusted_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "seasonally_adjusted_sales")
+
+
+def stored_sales_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct products and quartiles of sales of every period, from stored monthly summaries alone."""
+    store, _ = stored_backfill(spark, root)
+    return summaries.every_period(summaries.store_summaries(spark, store), SETTINGS.month_id(SETTINGS.last_year, 12))
+
+
 def publish_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     """One wide table of sales with all names, written from the stored fact and dimension tables."""
     return maintenance.publish_sales_mart(spark, stored_backfill(spark, root)[0])

@@ -590,3 +590,21 @@ PUBLISH_SALES_MART = f"""WITH {PIPELINE}
 SELECT f.*, m.year, m.month_name, r.country, r.region, p.category, p.product, p.brand, p.producer, p.flavor, p.base_name
 FROM fact f LEFT JOIN dim_month m USING (month_id) LEFT JOIN dim_region r USING (region_id)
 LEFT JOIN dim_product p USING (product_id)"""
+
+SEASONALLY_ADJUSTED_SALES = f"""WITH {PIPELINE},
+grid AS (
+    SELECT r.region_id, m.month_id, m.month_num, coalesce(sum(f.sales), 0.0) AS sales
+    FROM (SELECT DISTINCT region_id FROM fact) r CROSS JOIN dim_month m
+    LEFT JOIN fact f ON f.region_id = r.region_id AND f.month_id = m.month_id
+    GROUP BY r.region_id, m.month_id, m.month_num
+),
+trends AS (
+    SELECT g.region_id, g.month_id, g.month_num, g.sales,
+           CASE WHEN count(*) = 13 THEN sum(o.sales * CASE WHEN abs(o.month_id - g.month_id) = 6 THEN 0.5 ELSE 1 END) / 12 END AS trend
+    FROM grid g JOIN grid o ON o.region_id = g.region_id AND abs(o.month_id - g.month_id) <= 6
+    GROUP BY g.region_id, g.month_id, g.month_num, g.sales
+),
+usual AS (SELECT region_id, month_num, avg(sales - trend) AS usual FROM trends GROUP BY region_id, month_num),
+level AS (SELECT region_id, avg(usual) AS level FROM usual GROUP BY region_id)
+SELECT region_id, month_id, sales, trend, usual - level AS season, sales - (usual - level) AS adjusted_sales
+FROM trends JOIN usual USING (region_id, month_num) JOIN level USING (region_id)"""
