@@ -24,7 +24,7 @@ from salesmart.functions.months import (
     previous_period,
 )
 from salesmart.functions.products import product_base_name, product_flavor
-from salesmart.operators import approx, forecast, matching, metrics, patterns, quality, reports, resolve, summaries
+from salesmart.operators import approx, forecast, likeness, matching, metrics, patterns, quality, reports, resolve, summaries
 from salesmart.operators.aggregate import monthly_totals, sum_sales
 from salesmart.operators.dimensions import dim_product, dim_region
 from salesmart.operators.restatement import restated_sales as restated
@@ -296,6 +296,7 @@ STORE_REPORTS: dict[str, Callable[[DataFrame, jobs.Dimensions, Settings], DataFr
     "forecast_monthly_sales": lambda fact, *_: forecast.forecast_next_month(fact),
     "sales_anomaly_flags": lambda fact, *_: forecast.anomaly_flags(fact),
     "sales_level_shifts": lambda fact, *_: patterns.level_shifts(fact),
+    "similar_sales_series": lambda fact, _, settings: likeness.similar_series(fact, settings.month_id(settings.last_year, 12)),
     "seasonally_adjusted_sales": lambda fact, _, settings: patterns.seasonally_adjusted(fact, settings.month_id(settings.last_year, 12)),
 }
 
@@ -369,6 +370,10 @@ def seasonally_adjusted_sales(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, "seasonally_adjusted_sales")
 
 
+def similar_sales_series(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "similar_sales_series")
+
+
 def stored_sales_sketches(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct products and quartiles of sales of every period, from stored monthly summaries alone."""
     store, _ = stored_backfill(spark, root)
