@@ -24,7 +24,7 @@ from salesmart.operators.quality import erp_rejects
 from salesmart.operators.resolve import ERP_NAME_KEYS, PERIOD_KEYS, feed_rows, resolve_erp
 from salesmart.plans.settings import DEFAULT_SETTINGS, Settings
 from salesmart.sources.lake import read_csv_tree, read_lake, write_by_period
-from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA
+from salesmart.sources.schemas import ERP_EXPORT_SCHEMA, MARKET_EXPORT_SCHEMA, PRODUCT_EXTRACT_SCHEMA, REGION_EXTRACT_SCHEMA
 from salesmart.sources.warehouse import (
     read_fact,
     read_fact_month,
@@ -239,6 +239,29 @@ def land_feed(spark: SparkSession, source: str, lake: str, schema: StructType, *
     return read_lake(spark, lake, schema)
 
 
+#: Texts that stand for a missing value in delivered CSV files, beside an empty field.
+MISSING_TEXTS = ("NA", "N/A", "NULL", "null", "NaN", "nan")
+
+
+def warehouse_from_csv(spark: SparkSession, products: str, regions: str, exports: str, lake: str, store: str,
+                       settings: Settings = DEFAULT_SETTINGS, missing: Iterable[str] = MISSING_TEXTS) -> DataFrame:
+    """Build the dimensions and load every calendar month from CSV files alone; return the fact table.
+
+    ``products`` and ``regions`` hold headerless extracts and ``exports`` raw ERP
+    files, which are landed by month under ``lake``. Panel files wait in
+    ``lake/market``, with a header, in one folder per month. Months load in order,
+    those without any file stay empty.
+    """
+    extract = lambda path, schema: read_csv_tree(spark, path, schema, header=False, null_tokens=missing, with_source_file=False)
+    build_dimensions(spark, extract(products, PRODUCT_EXTRACT_SCHEMA), extract(regions, REGION_EXTRACT_SCHEMA), store, settings)
+    land_feed(spark, exports, f"{lake.rstrip('/')}/erp", ERP_EXPORT_SCHEMA, header=False, prefix="erpsales", null_tokens=missing)
+    for year in range(settings.first_year, settings.last_year + 1):
+        for month in range(1, 13):
+            run_period = f"{year}{month + 1:02d}" if month < 12 else f"{year + 1}01"
+            load_month(spark, run_period, lake, store, settings, allow_missing=True, null_tokens=missing)
+    return read_fact(spark, store)
+
+
 def years_touched(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> list[int]:
     """Calendar years in which some row's (year, month name) is a calendar month.
 
