@@ -249,16 +249,19 @@ def warehouse_from_csv(spark: SparkSession, products: str, regions: str, exports
 
     ``products`` and ``regions`` hold headerless extracts and ``exports`` raw ERP
     files, which are landed by month under ``lake``. Panel files wait in
-    ``lake/market``, with a header, in one folder per month. Months load in order,
-    those without any file stay empty.
+    ``lake/market``, with a header, in one folder per month. All months load in one
+    plan, with the result of loading them one after another by :func:`load_month`.
     """
     extract = lambda path, schema: read_csv_tree(spark, path, schema, header=False, null_tokens=missing, with_source_file=False)
-    build_dimensions(spark, extract(products, PRODUCT_EXTRACT_SCHEMA), extract(regions, REGION_EXTRACT_SCHEMA), store, settings)
+    dims = build_dimensions(spark, extract(products, PRODUCT_EXTRACT_SCHEMA), extract(regions, REGION_EXTRACT_SCHEMA), store, settings)
     land_feed(spark, exports, f"{lake.rstrip('/')}/erp", ERP_EXPORT_SCHEMA, header=False, prefix="erpsales", null_tokens=missing)
-    for year in range(settings.first_year, settings.last_year + 1):
-        for month in range(1, 13):
-            run_period = f"{year}{month + 1:02d}" if month < 12 else f"{year + 1}01"
-            load_month(spark, run_period, lake, store, settings, allow_missing=True, null_tokens=missing)
+
+    def own_months(feed: str, schema: StructType) -> DataFrame:
+        """Rows of files directly inside the folder of the row's own month."""
+        rows = read_csv_tree(spark, f"{lake.rstrip('/')}/{feed}", schema, null_tokens=missing)
+        return rows.where(F.regexp_extract("source_file", "^(?:period=)?([0-9]{6})/[^/]+$", 1) == period_key("year", "month_name"))
+
+    write_fact(sales_fact(own_months("erp", ERP_EXPORT_SCHEMA), own_months("market", MARKET_EXPORT_SCHEMA), dims), store)
     return read_fact(spark, store)
 
 
