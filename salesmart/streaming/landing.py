@@ -97,8 +97,14 @@ def _store_totals(changed: DataFrame, table: str, batch_id: int) -> list[int]:
     """Write the changed groups to the batch's own folder; return the years touched.
 
     Rows carry absolute totals, and a group's newest batch holds its current
-    one. A batch that is repeated after a stop rewrites only its own folder.
+    one. A batch that is repeated after a stop rewrites only its own folder. A new
+    checkpoint counts its batches from 0 again, so its totals would lose against
+    older ones; beside such a table it is an error.
     """
+    if batch_id == 0 and table_exists(changed.sparkSession, table):
+        newest = changed.sparkSession.read.parquet(table).agg(F.max("batch_id")).first()[0]
+        if newest:
+            raise ValueError(f"{table} holds totals up to batch {newest} of another checkpoint; continue that one or start a new table")
     touched = Observation()
     (changed.select(*GROUP_KEYS, "sales").observe(touched, F.collect_set("year").alias("years"))
      .write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}"))

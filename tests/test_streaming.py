@@ -91,6 +91,18 @@ def test_monthly_totals_stream_counts_each_file_once(spark, scratch):
     assert read_monthly_totals(spark, table).where(F.col("year") == 2019).count() == 1
 
 
+def test_new_checkpoint_beside_older_totals_is_refused(spark, scratch):
+    landing, _, dims = build(spark, scratch)
+    table = f"{scratch}/totals"
+    for month, name in (("201901", "Jan"), ("201902", "Feb"), ("201903", "Mar")):
+        put(landing.market_root, f"{month}/a.csv", MARKET_HEADER + f"2019,{name},1,10,3\n")
+    keep_monthly_totals(spark, landing, dims, table, f"{scratch}/checkpoint")
+    before = fact_rows(read_monthly_totals(spark, table))
+    with pytest.raises(Exception, match="another checkpoint"):
+        keep_monthly_totals(spark, landing, dims, table, f"{scratch}/other")
+    assert len(before) == 3 and fact_rows(read_monthly_totals(spark, table)) == before
+
+
 def test_late_file_alerts_do_not_depend_on_batches(spark, scratch):
     from dataclasses import replace
     landing, store, _ = build(spark, scratch)
