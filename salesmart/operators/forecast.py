@@ -6,7 +6,7 @@ per-series statistics are bounded aggregates over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES = ("region_id", "product_id")
@@ -33,6 +33,24 @@ def forecast_next_month(fact: DataFrame, history: int = 12) -> DataFrame:
              F.lit(f"median_of_last_{history}_months").alias("method"))
 
 
+def backtest(fact: DataFrame, first_month_id: int, last_month_id: int, history: int = 12) -> DataFrame:
+    """Sales of past months beside what :func:`forecast_next_month` would have said from earlier months alone.
+
+    After each fact month the forecast is the median of the series' last
+    ``history`` months; it holds until the series' next fact month. ``naive`` is
+    the sales of the latest earlier month. A series' first month has neither and
+    is left out. Infinite sales are no part of a forecast, which is 0 if nothing
+    else is known.
+    """
+    by_month = Window.partitionBy(*SERIES).orderBy("month_id")
+    finite = F.when(F.abs("sales") < float("inf"), F.col("sales"))
+    rows = fact.where(F.col("month_id") <= last_month_id).select(
+        *SERIES, "month_id", "sales", F.percentile(finite, F.lit(0.5)).over(by_month.rangeBetween(1 - history, 0)).alias("_next"))
+    told = rows.select(*SERIES, "month_id", "sales", F.lag("month_id").over(by_month).alias("_earlier"), F.lag("sales").over(by_month).alias("naive"),
+                       F.coalesce(F.lag("_next").over(by_month), F.lit(0.0)).alias("forecast"))
+    return told.where((F.col("month_id") >= first_month_id) & F.col("_earlier").isNotNull()).drop("_earlier")
+
+
 def anomaly_flags(fact: DataFrame, threshold: float = 3.5, min_history: int = 6) -> DataFrame:
     """Robust z-score of each month against its own series.
 

@@ -10,6 +10,7 @@ the session's checkpoint folder and return the stored rows, read back.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from salesmart.functions.products import product_base_name, product_flavor
 from salesmart.operators import approx, forecast, likeness, matching, metrics, patterns, quality, reports, resolve, summaries
 from salesmart.operators.aggregate import monthly_totals, sum_sales
 from salesmart.operators.dimensions import dim_product, dim_region
+from salesmart.operators.history import sales_versions
 from salesmart.operators.restatement import restated_sales as restated
-from salesmart.plans import jobs, maintenance
+from salesmart.plans import history, jobs, maintenance
 from salesmart.plans.settings import DEFAULT_SETTINGS as SETTINGS
 from salesmart.plans.settings import Settings
 from salesmart.session import scratch_path
@@ -279,6 +281,16 @@ def open_calendar_year(spark: SparkSession, root: str, last_year: int = 2022) ->
     return read_fact(spark, store)
 
 
+def sales_fact_versions(spark: SparkSession, root: str, first_intake: datetime = datetime(2020, 1, 1)) -> DataFrame:
+    """Every version of each monthly sales figure, stored in two runs: what landed before ``first_intake``, then the rest."""
+    store, dims = scratch_path(spark, "warehouse"), _dims(spark, root)
+    erp, market = _erp(spark, root, True), _market(spark, root, True)
+    early = F.col("landed_at") < F.lit(first_intake).cast("timestamp_ntz")
+    history.record_landed_sales(spark, erp.where(early), market.where(early), dims, store)
+    history.record_landed_sales(spark, erp, market, dims, store)
+    return sales_versions(history.sales_log(spark, store))
+
+
 # -------------------------------------------------------------- reports
 
 #: Reports that need nothing but a stored fact table and its dimensions.
@@ -294,6 +306,7 @@ STORE_REPORTS: dict[str, Callable[[DataFrame, jobs.Dimensions, Settings], DataFr
     "country_rollup": lambda fact, dims, _: reports.country_rollup(fact, dims.region),
     "product_lifecycle": lambda fact, *_: reports.product_lifecycle(fact),
     "forecast_monthly_sales": lambda fact, *_: forecast.forecast_next_month(fact),
+    "forecast_backtest": lambda fact, _, settings: forecast.backtest(fact, settings.month_id(settings.last_year, 1), settings.month_id(settings.last_year, 12)),
     "sales_anomaly_flags": lambda fact, *_: forecast.anomaly_flags(fact),
     "sales_level_shifts": lambda fact, *_: patterns.level_shifts(fact),
     "similar_sales_series": lambda fact, _, settings: likeness.similar_series(fact, settings.month_id(settings.last_year, 12)),
@@ -354,6 +367,10 @@ def product_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, "product_lifecycle")
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "forecast_backtest")
+
+
 def forecast_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, "forecast_monthly_sales")
 

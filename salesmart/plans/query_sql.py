@@ -608,3 +608,18 @@ usual AS (SELECT region_id, month_num, avg(sales - trend) AS usual FROM trends G
 level AS (SELECT region_id, avg(usual) AS level FROM usual GROUP BY region_id)
 SELECT region_id, month_id, sales, trend, usual - level AS season, sales - (usual - level) AS adjusted_sales
 FROM trends JOIN usual USING (region_id, month_num) JOIN level USING (region_id)"""
+
+SALES_FACT_VERSIONS = f"""WITH {PIPELINE},
+landed AS (
+    SELECT region_id, product_id, d.month_id, landed_at, CASE WHEN isnan(sales) THEN NULL ELSE sales END AS amount
+    FROM (SELECT year, month_name, region_id, product_id, landed_at, sales FROM erp_resolved
+          UNION ALL SELECT year, month_name, region_id, product_id, landed_at, sales FROM market_feed) l
+    JOIN dim_month d ON l.year = d.year AND l.month_name = d.month_name
+    WHERE region_id IS NOT NULL AND product_id IS NOT NULL
+),
+moments AS (SELECT DISTINCT region_id, product_id, month_id, landed_at AS known_from FROM landed)
+SELECT region_id, product_id, month_id, known_from,
+       min(landed_at) FILTER (landed_at > known_from) AS known_to,
+       coalesce(sum(amount) FILTER (landed_at <= known_from), 0.0) AS sales
+FROM moments JOIN landed USING (region_id, product_id, month_id)
+GROUP BY region_id, product_id, month_id, known_from"""
