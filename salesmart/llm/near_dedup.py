@@ -10,12 +10,13 @@ out by the full sets.
 Equal sets are one node of the graph of links. The nodes of a band's bucket
 form a group around one centre and are compared with it. Only where this leaves
 a group in several pieces are nodes outside the centre's piece compared with
-the others too. So large groups of copies cost no more than their size.
+the others that share some of their rarest shingles. So neither large groups of
+copies nor pages that share a template are compared pair by pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ BASE, RATE, LIMIT = 1.001, 20.0, (1 << 16) - 1
 MARGIN = 12.0
 #: Shingles of a group's members that a task holds at a time, on either side.
 BLOCK = 1 << 20
+#: Up to so many nodes of a group's smaller side are compared with all others; more look up those that share rare shingles.
+DIRECT = 8
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)).reshape(2, -1)
 _SEEDS[1] |= np.uint64(1)
@@ -163,8 +166,8 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that join different pieces of each group, checked on the full sets.
 
     ``members`` has ``centre`` (the group), ``node``, ``root`` (its piece so far)
-    and ``few``, which marks the smaller side: every pair with one of these nodes
-    is compared. Both sides are dealt into blocks by size, and each pair of
+    and ``few``, which marks the smaller side: no link with one of these nodes
+    is missed. Both sides are dealt into blocks by size, and each pair of
     blocks meets in one task, so a large group with a small side costs no more
     than its size. A task reports one link for any two pieces that it joins.
     """
@@ -195,20 +198,56 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long"), "links-found")
 
 
+def _sharing(sets: list[np.ndarray], percent: int) -> Callable[[int], np.ndarray]:
+    """A function that gives, for a place in ``sets``, the earlier ones that can be similar enough.
+
+    ``sets`` are in order of size. Shingles are numbered from the rarest. Two sets
+    that share enough of them also share one among the first few of each, so the
+    others never meet, however much of a common template they hold.
+    """
+    sizes = np.array([len(x) for x in sets])
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.empty(len(counts), np.int64)
+    number[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    numbered = np.split(number[place], np.cumsum(sizes)[:-1])
+    # The greater set must share ``percent`` of its own shingles, the smaller one more, as the union exceeds it.
+    listed = sizes + 1 + -2 * percent * sizes // (100 + percent)
+    asked = sizes + 1 + -percent * sizes // 100
+    first = lambda x, n: np.partition(x, n - 1)[:n]
+    entries = np.concatenate([first(x, n) for x, n in zip(numbered, listed, strict=True)])
+    holders = np.repeat(np.arange(len(sets)), listed)[np.argsort(entries, kind="stable")]
+    begin = np.concatenate(([0], np.cumsum(np.bincount(entries, minlength=len(counts)))))
+
+    def before(i: int) -> np.ndarray:
+        wanted = first(numbered[i], asked[i])
+        low, n = begin[wanted], begin[wanted + 1] - begin[wanted]
+        if n.sum() > 4 * i:
+            return np.arange(i)
+        found = np.unique(holders[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
+        return found[found < i]
+
+    return before
+
+
 def _links_of(rows: list[dict], percent: int) -> pa.RecordBatch:
     """Links between the pieces of one task's group, at most one for any two."""
-    rows.sort(key=lambda r: (not r["few"], r["node"]))
+    rows.sort(key=lambda r: (len(r["set"]), r["node"]))
     registers = np.frombuffer(b"".join(r["registers"] for r in rows), np.uint16).reshape(-1, REGISTERS)
     node, root, own = (np.array([r[c] for r in rows], np.int64) for c in ("node", "root", "own"))
-    sizes = np.array([len(r["set"]) for r in rows])
+    few, sizes = np.array([r["few"] for r in rows]), np.array([len(r["set"]) for r in rows])
     within = rows[0]["key"][1] == rows[0]["key"][2]
-    links = []
-    for i in range(sum(r["few"] for r in rows)):
-        later = np.arange(i + 1, len(rows))
-        later = later[(root[later] != root[i]) & (within | (own[later] != own[i]))]
-        later = later[possible(registers[i], registers[later], np.full(len(later), float(sizes[i])), sizes[later].astype(float), percent / 100)]
-        for at in range(0, len(later), 64):
-            part = later[at:at + 64]
+    links, fews = [], np.flatnonzero(few)
+    if len(fews) > DIRECT:
+        before = _sharing([r["set"] for r in rows], percent)
+        turns = ((i, before(i)) for i in range(1, len(rows)))
+    else:
+        turns = ((i, np.flatnonzero(~few | (np.arange(len(rows)) > i))) for i in fews)
+    for i, others in turns:
+        others = others[(root[others] != root[i]) & (few[i] | few[others]) & (within | (own[others] != own[i]))]
+        if len(others):
+            others = others[possible(registers[i], registers[others], np.full(len(others), float(sizes[i])), sizes[others].astype(float), percent / 100)]
+        for at in range(0, len(others), 64):
+            part = others[at:at + 64]
             part = part[root[part] != root[i]]
             if not len(part):
                 continue

@@ -3,7 +3,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from salesmart.llm import near_dedup
 from salesmart.llm.components import connected_components
 from salesmart.llm.near_dedup import drop_near_duplicates, near_duplicates
 
@@ -65,3 +67,38 @@ def test_components_of_chains_stars_and_rings(spark):
     links = [(names[i], names[i + 1]) for i in range(150)] + [(names[200], n) for n in names[201:300]] + [(names[i], names[i + 1]) for i in range(300, 350)] + [(names[350], names[300])]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert [len({roots[n] for n in part}) for part in (names[:151], names[200:300], names[300:351])] == [1, 1, 1] and len(set(roots.values())) == 3
+
+
+def group_rows(sets, few):
+    registers = near_dedup.sketches(np.concatenate(sets), np.cumsum([0] + [len(x) for x in sets])[:-1])
+    return [{"key": [0, 0, 0], "own": 0, "node": i, "root": i, "few": f, "registers": r.tobytes(), "set": x} for i, (x, f, r) in enumerate(zip(sets, few, registers, strict=True))]
+
+
+@pytest.mark.parametrize("edited", [0.02, 0.1, 0.25])
+def test_rare_shingles_lose_no_link_within_a_group(edited):
+    rng = np.random.default_rng(int(100 * edited))
+    template = near_dedup.mix(np.arange(1, 200, dtype=np.uint64))
+    sets = []
+    for i in range(150):
+        fresh = near_dedup.mix(np.arange(1000 * (i + 1), 1000 * (i + 1) + rng.integers(1, 60), dtype=np.uint64))
+        sets.append(np.unique(np.concatenate([template[rng.random(len(template)) > edited], fresh[: int(rng.random() * len(fresh))]])))
+    sets += [x[:n] for x, n in zip(sets, (1, 2, 3, 4, 5, 5), strict=False)]
+    few = rng.random(len(sets)) < 0.7
+    similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if (few[i] or few[j]) and 100 * (n := len(np.intersect1d(a, b))) >= 80 * (len(a) + len(b) - n)]
+    found = near_dedup._links_of(group_rows(sets, few), 80).to_pylist()
+    assert {(max(r["a"], r["b"]), min(r["a"], r["b"])) for r in found} <= set(similar)
+
+    def pieces(links):
+        group = list(range(len(sets)))
+        for i, j in links:
+            group = [group[i] if g == group[j] else g for g in group]
+        return {frozenset(k for k, g in enumerate(group) if g == h) for h in group}
+
+    assert pieces(similar) == pieces((r["a"], r["b"]) for r in found)
+
+
+def test_pages_of_one_template_do_not_all_meet():
+    template, n = np.arange(800, dtype=np.uint64), 1500
+    pages = [np.sort(near_dedup.mix(np.concatenate([template, np.arange(1000 * (i + 1), 1000 * (i + 1) + 120, dtype=np.uint64)]))) for i in range(n)]
+    before = near_dedup._sharing(pages, 80)
+    assert sum(len(before(i)) for i in range(n)) < n
