@@ -69,12 +69,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame | None = None, listed: DataFr
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
 
     possible = possible_keys(entries)
-    # One key per shape of entry: so many labels of the host, so many characters of the path.
-    keys = [F.when((F.length("path") >= length) & (F.size(F.split("host", "\\.", labels + 1)) >= labels),
-                   F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length)))
-            for labels, length in shapes]
+    # One key per shape of entry that the page can match: so many labels of the host, so many characters of the path.
+    known = F.array(*(F.lit(labels << 32 | length).cast("long") for labels, length in shapes))
+    labels, length = lambda s: F.shiftright(s, 32).cast("int"), lambda s: s.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    fitting = F.filter(known, lambda s: (labels(s) <= F.size(F.split("host", "\\."))) & (length(s) <= F.length("path")))
+    keys = F.transform(fitting, lambda s: F.concat(F.call_function("substring_index", F.col("host"), F.lit("."), -labels(s)), F.substring("path", F.lit(1), length(s))))
     hits = (pages.select("host", "path").where("host <> ''").distinct()
-            .withColumn("key", F.explode(F.array_compact(F.array(*keys))))
+            .withColumn("key", F.explode(keys))
             .where(possible("key"))
             .join(entries.select("key", "rule", "verdict"), "key"))
     best = F.max_by(F.struct("rule", "verdict"), F.struct(

@@ -1,7 +1,8 @@
 """Web pages as WARC archives, and capture histories merged from them.
 
 Spark's text writer stores one WARC record per page, so tasks can fail and be
-repeated without leaving half-written archives. Pages with equal content are
+repeated without leaving half-written archives. Every record is compressed on its
+own, so the index gives the bytes from which a single capture can be unpacked. Pages with equal content are
 stored once; later ones become revisit records. Reading an archive gives an
 index run, sorted by URL key and time. Runs are dealt out by key range, and
 each task joins the runs that reach it with a loser tree, which yields every
@@ -13,6 +14,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -66,9 +68,41 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0, recor
         F.lit("\r\nWARC-Record-ID: "), page("page_id"), F.lit("\r\nWARC-Date: "), F.col("at"),
         F.lit("\r\nWARC-Target-URI: "), F.col("uri"), F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"), extra,
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block).cast("string"),
-        F.lit("\r\n\r\n"), block, F.lit("\r\n\r"))  # the writer adds the last line feed
-    rows.select(record.alias("value")).write.options(
-        compression="gzip", lineSep="\n", maxRecordsPerFile=records_per_file).text(path)
+        F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n"))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array([_packed(r.as_py())], pa.binary())], ["value"])
+
+    # The text writer ends each record with the zero byte that _packed leaves out.
+    rows.select(record.cast("binary").alias("value")).mapInArrow(compress, "value binary").select(F.col("value").cast("string")).write.options(
+        compression="none", lineSep="\0", maxRecordsPerFile=records_per_file).text(path)
+
+
+def _packed(record: bytes) -> bytes:
+    """A record as a gzip member without its last byte, which is zero.
+
+    The last byte belongs to the record's size; from 16 MB on it can differ, so an
+    empty member follows.
+    """
+    packed = gzip.compress(record, 6, mtime=0)
+    return (packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0))[:-1]
+
+
+def _members(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and content of every gzip member that is not empty."""
+    at, view = 0, memoryview(raw)
+    while at < len(raw):
+        reader, start, parts = zlib.decompressobj(31), at, []
+        while not reader.eof:
+            if at >= len(raw):
+                raise ValueError("the archive ends within a record")
+            parts.append(reader.decompress(view[at:at + 65536]))
+            at = min(at + 65536, len(raw))
+        at -= len(reader.unused_data)
+        if data := b"".join(parts):
+            yield start, at, data
 
 
 def url_key(url: str) -> str:
@@ -84,12 +118,11 @@ def parse_archive(raw: bytes, name: str) -> list[tuple]:
     Payload sizes and digests of responses come from the payload itself, those
     of revisits from their headers.
     """
-    data = gzip.decompress(raw) if raw[:2] == b"\x1f\x8b" else raw
-    at, out = 0, []
+    out = []
     page_of = lambda v: int(i) if (i := v.removeprefix("<urn:page:").removesuffix(">")) else None
-    while at < len(data):
-        body = data.index(b"\r\n\r\n", at) + 4
-        fields = dict(line.split(": ", 1) for line in data[at:body - 4].decode().split("\r\n")[1:])
+    for at, after, data in _members(raw):
+        body = data.index(b"\r\n\r\n") + 4
+        fields = dict(line.split(": ", 1) for line in data[:body - 4].decode().split("\r\n")[1:])
         end = body + int(fields["Content-Length"])
         payload = data.index(b"\r\n\r\n", body, end) + 4
         kind = fields["WARC-Type"]
@@ -97,10 +130,9 @@ def parse_archive(raw: bytes, name: str) -> list[tuple]:
             http = dict(line.split(": ", 1) for line in data[body:payload - 4].decode().split("\r\n")[1:])
             size, digest = int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
         else:
-            size, digest = end - payload, base64.b32encode(hashlib.sha1(data[payload:end]).digest()).decode()
+            size, digest = end - payload, base64.b32encode(hashlib.sha1(memoryview(data)[payload:end]).digest()).decode()
         refers_to = page_of(fields["WARC-Refers-To"]) if "WARC-Refers-To" in fields else None
-        out.append((url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], page_of(fields["WARC-Record-ID"]), size, digest, kind, refers_to, name, at, end + 4 - at))
-        at = end + 4
+        out.append((url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], page_of(fields["WARC-Record-ID"]), size, digest, kind, refers_to, name, at, after - at))
     return sorted(out, key=_order)
 
 
@@ -159,7 +191,8 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
     """Every capture in the archives under ``path``, ordered by URL key, time and page.
 
     One row per record, with payload size and digest, record type, the page that
-    a revisit refers to, and where the record lies.
+    a revisit refers to, and where the record lies: ``length`` bytes of ``archive``
+    from ``offset`` on unpack to this record alone.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,14 @@ def test_rules_match_a_plain_loop(spark):
     assert got == {i: expected(u) for i, u in enumerate(URLS)}
 
 
+def test_lists_of_very_different_urls(spark):
+    listed = [(f"http://{'s.' * (i % 7)}example.org/{'d' * i}/",) for i in range(1000)]
+    pages = [(i, f"http://{'s.' * (i % 7)}example.org/{'d' * i}/{'' if i % 2 else 'page'}") for i in range(0, 1200, 7)] + [(-1, "http://example.org/d"), (-2, "http://example.org/")]
+    got = filter_urls(spark.createDataFrame(pages, "page_id int, url string"), listed=spark.createDataFrame(listed, "url string")).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: "block" if any(u[7:].partition("/")[0].endswith(v[7:].partition("/")[0]) and u.partition("org/")[2].startswith(v.partition("org/")[2])
+                                                                       for v, in listed) else "allow" for i, u in pages}
+
+
 def test_empty_lists_and_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.net/")], "page_id int, url string")
     none = spark.createDataFrame([], "rule string, verdict string"), spark.createDataFrame([], "url string")

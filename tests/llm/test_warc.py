@@ -1,6 +1,7 @@
 """Archives give back exactly what was written to them."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -28,6 +29,22 @@ def test_round_trip(spark, scratch):
     assert keys == sorted(keys) and "org,b,a)/" in {k for k, _ in keys}
 
 
+def test_one_record_is_read_by_its_place(spark, scratch):
+    pages = [(i, f"http://a.org/{i}", f"<p>{i}</p>" * i) for i in range(40)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), f"{scratch}/d")
+    for r in warc.capture_history(spark, f"{scratch}/d").collect():
+        with open(r.archive.removeprefix("file:"), "rb") as archive:
+            archive.seek(r.offset)
+            record = gzip.decompress(archive.read(r.length)).decode()
+        assert record.startswith("WARC/1.1\r\n") and record.endswith(f"\r\n\r\n{pages[r.page_id][2]}\r\n\r\n") and record.count("WARC/1.1") == 1
+
+
+def test_members_of_any_size():
+    records = [b"x", b"y" * (1 << 24), bytes(range(256)) * 3000, b"z" * 100]
+    raw = b"".join(warc._packed(r) + b"\0" for r in records)
+    assert [data for _, _, data in warc._members(raw)] == records and gzip.decompress(raw) == b"".join(records)
+
+
 def test_small_payloads_can_be_kept(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     warc.write_archives(pages, f"{scratch}/b", smallest_revisit=3)
