@@ -72,8 +72,7 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0, recor
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array([_packed(r.as_py())], pa.binary())], ["value"])
+            yield pa.RecordBatch.from_arrays([pa.array([_packed(r.as_py()) for r in batch.column(0)], pa.binary())], ["value"])
 
     # The text writer ends each record with the zero byte that _packed leaves out.
     rows.select(record.cast("binary").alias("value")).mapInArrow(compress, "value binary").select(F.col("value").cast("string")).write.options(
