@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.storage import stored
 from salesmart.llm.words import text_blocks
 
 #: Kinds of findings, with the pattern in lower-cased or original bytes, the group that is measured and its least length.
@@ -34,8 +36,12 @@ LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX, LEAST_CANDIDATE = 6, 20, 24, 16
 VIEW, BEFORE = 64, 16
 #: Convolution width and number of filters.
 WIDTH, FILTERS = 5, 24
-#: Labelled findings of either class to learn from, and the share of true ones that the threshold must keep.
-SAMPLE, RECALL = 4000, 0.98
+#: Share of true findings that the threshold must keep.
+RECALL = 0.98
+#: Passes over all examples, and examples that a task learns from at a time.
+ROUNDS, BLOCK = 2, 8000
+#: Held-out scores are counted in steps of this part of a logit.
+FINE = 100
 
 _LETTERS = np.zeros(256, np.uint8)
 for _code, _chars in enumerate((b"abcdef", b"aeiou", b"ghjklmnpqrstvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\r\n", b"=:", b"\"'", b"+/", b"-_", b".,;!?", b"()[]{}<>", b"@#$%&*"), 1):
@@ -126,11 +132,12 @@ class CharacterNetwork:
         return 1 / (1 + np.exp(-np.clip(np.concatenate(parts or [np.empty(0)]) * self.scale[0] + self.scale[1], -30, 30)))
 
     def fit(self, views: np.ndarray, labels: np.ndarray, steps: int = 600) -> None:
-        """Adam on the logistic loss; every other view of a batch lacks its context."""
+        """Adam on the logistic loss over all views in turn; every other view of a batch lacks its context."""
         rng, values = np.random.default_rng(0), [self.filters, self.bias, self.weights]
         first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+        order = np.concatenate([rng.permutation(len(views)) for _ in range(-(-steps * 128 // len(views)))])
         for step in range(1, steps + 1):
-            rows = rng.integers(0, len(views), 128)
+            rows = order[(step - 1) * 128:step * 128]
             x, y = views[rows].copy(), labels[rows]
             x[::2, :BEFORE] = 0
             r = self.responses(x)
@@ -150,13 +157,14 @@ class CharacterNetwork:
                 v -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
 
 
-def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> CharacterNetwork:
-    """A network that learned from at most ``sample`` candidates of either class, chosen by hash.
+def train(docs: DataFrame, recall: float = RECALL) -> CharacterNetwork:
+    """A network that learned from all candidates in ``docs``.
 
     True findings are candidates that the patterns cover, except for the names
     that values are assigned to. Different strings count each, even if the
-    network cannot tell them apart. Without examples of
-    both classes the network reports nothing.
+    network cannot tell them apart. A quarter, chosen by hash, is held out for
+    the calibration and the threshold. Without examples of both classes the
+    network reports nothing.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,24 +178,81 @@ def train(docs: DataFrame, sample: int = SAMPLE, recall: float = RECALL) -> Char
                     yield pa.RecordBatch.from_arrays([pa.array((_covered(found, spans) & ~named)[owner]), pa.array([v.tobytes() for v in views], pa.binary()),
                                                              pa.array([crc32(data[s:e]) for s, e in spans[owner].tolist()], pa.int64())], ["secret", "view", "string"])
 
-    examples = docs.select("text").mapInArrow(label, "secret boolean, view binary, string long").distinct()
-    chosen = [examples.where(F.col("secret") == s).orderBy(F.xxhash64("view", "string")).limit(sample).toPandas() for s in (True, False)]
+    examples = stored(docs.select("text").mapInArrow(label, "secret boolean, view binary, string long").distinct(), "secret-examples")
     rng = np.random.default_rng(1)
     network = CharacterNetwork(rng.normal(0, 0.2, (WIDTH, SYMBOLS, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, 2 * FILTERS + 1), np.array([1.0, 0.0]), 2.0)
-    if min(map(len, chosen)) < 8:
+    sizes = {r.secret: r.n for r in examples.groupBy("secret").agg(F.count("*").alias("n")).collect()}
+    if min(sizes.get(True, 0), sizes.get(False, 0)) < 8:
         return network
-    views = np.stack([np.frombuffer(v, np.uint8) for c in chosen for v in c["view"]])
-    labels = np.concatenate([np.ones(len(chosen[0])), np.zeros(len(chosen[1]))])
-    held = np.arange(len(labels)) % 4 == 0
-    network.fit(views[~held], labels[~held])
-    z, y = np.column_stack([network.logits(views[held]), np.ones(held.sum())]), labels[held]
+    held = F.pmod(F.xxhash64("view", "string"), F.lit(4)) == 0
+    for _ in range(ROUNDS):
+        network = _train_round(examples.where(~held), network)
+    return _calibrated(examples.where(held), network, recall)
+
+
+def _example_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    views = np.frombuffer(b"".join(batch.column("view").to_pylist()), np.uint8).reshape(-1, VIEW)
+    return views, batch.column("secret").to_numpy(zero_copy_only=False).astype(float)
+
+
+def _train_round(examples: DataFrame, network: CharacterNetwork) -> CharacterNetwork:
+    """``network`` trained on all ``examples``: each task on its own, then the mean by number of examples."""
+    shared = examples.sparkSession.sparkContext.broadcast(network)
+    names = ("filters", "bias", "weights")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen, waiting = replace(shared.value, **{n: getattr(shared.value, n).copy() for n in names}), 0, []
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                waiting.append(_example_arrays(batch))
+            if waiting and (batch is None or sum(len(y) for _, y in waiting) >= BLOCK):
+                views, labels = map(np.concatenate, zip(*waiting, strict=True))
+                own.fit(views, labels)
+                seen, waiting = seen + len(labels), []
+        if seen:
+            sums = np.append(np.concatenate([getattr(own, n).ravel() for n in names]) * seen, seen)
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+    total = sum(np.array(r.sums) for r in examples.select("view", "secret").mapInArrow(learn, "sums array<double>").collect())
+    if np.ndim(total) == 0:
+        return network
+    parts = np.split(total[:-1] / total[-1], np.cumsum([getattr(network, n).size for n in names])[:-1])
+    return replace(network, **{n: x.reshape(getattr(network, n).shape) for n, x in zip(names, parts, strict=True)})
+
+
+def _calibrated(examples: DataFrame, network: CharacterNetwork, recall: float) -> CharacterNetwork:
+    """``network`` with its scale and threshold from the scores of all ``examples``.
+
+    Scores are counted in fine steps: those of either class, and those of true
+    findings without what stands before them.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(network)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            views, labels = _example_arrays(batch)
+            bare = views[labels == 1].copy()
+            bare[:, :BEFORE] = 0
+            for kind, some in enumerate((views[labels == 0], views[labels == 1], bare)):
+                for at in range(0, len(some), 1024):
+                    steps, n = np.unique(np.floor(np.clip(shared.value.logits(some[at:at + 1024]), -60, 60) * FINE).astype(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind)), pa.array(steps), pa.array(n)], ["kind", "step", "n"])
+
+    counts = (examples.select("view", "secret").mapInArrow(count, "kind long, step long, n long")
+              .groupBy("kind", "step").agg(F.sum("n").alias("n")).orderBy("kind", "step").toPandas())
+    kind, logit, n = counts["kind"].to_numpy(), counts["step"].to_numpy() / FINE, counts["n"].to_numpy(float)
+    if not (kind == 2).any():
+        return network
+    seen, scale = kind < 2, network.scale
+    z, y, weight = np.column_stack([logit, np.ones(len(n))])[seen], kind[seen], n[seen]
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(z @ network.scale, -30, 30)))
-        network.scale = network.scale + np.clip(np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + 0.1 * np.eye(2), z.T @ (y - p) - 0.1 * (network.scale - [1, 0])), -1, 1)
-    bare = views[held][y == 1]
-    bare[:, :BEFORE] = 0
-    network.threshold = min(0.5, float(np.quantile(network.score(bare), 1 - recall, method="lower")))
-    return network
+        p = 1 / (1 + np.exp(-np.clip(z @ scale, -30, 30)))
+        scale = scale + np.clip(np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + 0.1 * np.eye(2), z.T @ (weight * (y - p)) - 0.1 * (scale - [1, 0])), -1, 1)
+    score = 1 / (1 + np.exp(-np.clip(logit[~seen] * scale[0] + scale[1], -30, 30)))
+    order = np.argsort(score, kind="stable")
+    reached = np.cumsum(n[~seen][order])
+    lowest = score[order][np.searchsorted(reached, np.floor((reached[-1] - 1) * (1 - recall)), side="right")]
+    return replace(network, scale=scale, threshold=min(0.5, float(lowest)))
 
 
 def _covered(found: list[tuple[int, int, int]], spans: np.ndarray) -> np.ndarray:

@@ -77,6 +77,17 @@ def test_threshold_keeps_the_recall_of_bare_strings(spark):
     assert np.mean([len(r.spans) > 0 for r in find_secrets(bare, network).collect()]) > 0.93
 
 
+def test_scores_are_calibrated_on_all_candidates(spark):
+    rng = random.Random(4)
+    some = lambda: " " * 20 + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20)) + " " * 30
+    # The network sees only spaces around each string, so one in three is a credential.
+    docs = [(i, f"secret ={some()}number ={some()}number ={some()}") for i in range(5000)]
+    network = train(spark.createDataFrame(docs, "doc_id long, text string"))
+    data = np.frombuffer("".join(f"number ={some()}" for _ in range(500)).encode(), np.uint8)
+    offsets = np.array([0, len(data)])
+    assert abs(network.score(_views(data, offsets, _findings(data, offsets)[1])[0]).mean() - 1 / 3) < 0.05
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "plain text")], "doc_id long, text string")
     assert [r.spans for r in find_secrets(docs, train(docs)).collect()] == [[]]
