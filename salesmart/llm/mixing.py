@@ -77,8 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     target / source size for every document, and once more for those whose hash
     lies below their source's threshold. The hash depends on id and text alone,
     so reruns agree; equal rows are taken together. Documents without words have
-    size 0 and are repeated like the others of their source. An empty table
-    gives an empty result. Columns of ``docs`` with the added names are replaced.
+    size 0 and are repeated like the others of their source; a source without any
+    words gives none. An empty table gives an empty result. Columns of ``docs`` with the added names are replaced.
     """
     added = ("size", "source_size", "target", "repeats", "hash")
     docs = docs.drop(*added)
@@ -93,8 +93,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
         first.select(F.col("source").alias("_s"), F.col("bucket").alias("_b")),
         F.col("source").eqNullSafe(F.col("_s")) & (F.shiftright("hash", high) == F.col("_b")), "left_semi")
     second = _boundary(in_bucket, first.select("source", "budget"), low)
-    # What the last small bucket holds is taken if that comes nearer to the target.
-    threshold = F.shiftleft("a.bucket", high) + F.shiftleft(F.col("b.bucket") + (2 * F.col("b.budget") >= F.col("b.words")).cast("int"), low)
+    # What the last small bucket holds is taken if that comes nearer to the target; without words it never does.
+    nearer = (2 * F.col("b.budget") >= F.col("b.words")) & (F.col("b.words") > 0)
+    threshold = F.shiftleft("a.bucket", high) + F.shiftleft(F.col("b.bucket") + nearer.cast("int"), low)
     limits = (targets.alias("t")
               .join(first.alias("a"), F.col("t.source").eqNullSafe(F.col("a.source")), "left")
               .join(second.alias("b"), F.col("t.source").eqNullSafe(F.col("b.source")), "left")
