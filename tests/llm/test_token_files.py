@@ -17,6 +17,14 @@ def test_pieces_give_the_ids_of_the_whole_text():
         assert [np.frombuffer(x, "<i4").tolist() for x in pieces.encode(part)] == [plain.encode(t, add_special_tokens=False).ids for t in part]
 
 
+def test_words_are_remembered_without_the_signs_after_them():
+    plain, pieces = Tokenizer.from_file(default_tokenizer()), PieceEncoder(default_tokenizer())
+    texts = ["some tea, some tea. tea's \"tea\" tea|tea x1:y <|endoftext|>, tea!?", "", "tea  ", "tea (é) é, ×, it's."]
+    for _ in range(3):
+        assert [np.frombuffer(x, "<i4").tolist() for x in pieces.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert " tea" in pieces.known and not {" tea,", " tea.", "tea,", "tea."} & set(pieces.known)
+
+
 def test_files_hold_every_document_in_order(spark, scratch):
     rows = [(i * 7 % 50, f"word {i} " * (i % 5)) for i in range(50)] + [(60, None), (61, "x" * 50_000), (62, "again"), (62, "again"), (None, "no id")]
     docs = spark.createDataFrame([(*r, "e") for r in rows], "doc_id long, text string, tokens string").repartition(4)
