@@ -1,5 +1,7 @@
 """Physical plans of the flagship: broadcast lookups, no Python, pruned scans."""
 
+import re
+
 from salesmart.plans import jobs
 from salesmart.sources import tables
 
@@ -62,3 +64,12 @@ def test_period_counts_read_each_feed_once(spark, data_dir):
     from salesmart.plans import queries
     for query in (queries.period_grid, queries.value_frequencies):
         assert plan_text(query(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == 2
+
+
+def test_repeats_are_counted_in_partitions_that_follow_the_rows(spark, monkeypatch):
+    from salesmart.operators import quality
+    monkeypatch.setattr(quality, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(45).selectExpr("id % 40 AS product_id", "1.0D AS sales", "'a' AS source_file")
+    report = quality.duplicate_rows_report({"market": rows})
+    assert re.search(r"hashpartitioning\(_ha#\d+L, _hb#\d+L, 5\)", plan_text(report))
+    assert report.first().asDict() == {"feed": "market", "rows": 45, "distinct_rows": 40, "repeated_rows": 5, "repeated_sales": 5.0}
