@@ -35,7 +35,7 @@ _SIGN = np.isin(np.arange(256), [*range(33, 127)]) & ~_ALNUM & (np.arange(256) !
 #: Pieces of one word: a single space, the first character, before a visible one.
 _WORD = "(?s)^ [!-~À-ɿ][^ ]*$"
 #: Bytes of text that are encoded together: repeated pieces are looked up once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Pieces whose ids each worker remembers, and their greatest length.
 CACHED_PIECES, CACHED_LENGTH = 400_000, 40
 
@@ -148,6 +148,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                      pa.array(start + bounds[:-1]), pa.array(sizes.astype(np.int32)), tokens],
                     ["doc_id", "part", "part_start", "n_tokens", "tokens"])
                 start += int(bounds[-1])
+        # The worker stays for later tasks, also of other jobs, which need the memory of these blocks.
+        pa.default_memory_pool().release_unused()
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     (docs.select(F.col("doc_id").cast("long"), "text")
