@@ -70,8 +70,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 tokens, groups, _ = _tokens(data, offsets)
-                own, first, n = np.unique(tokens, return_index=True, return_counts=True)
-                new.append((own, groups[first], n))
+                new.append(_added([(tokens, groups, np.ones(len(tokens), np.int64))]))
                 if sum(len(x[0]) for x in new) > max(COUNTED // 2, len(words)):
                     words, kinds, counts = _added([(words, kinds, counts), *new])
                     new = []
@@ -125,15 +124,19 @@ class Model:
 
     def look_up(self, tokens: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count of each token, 0 if not held here, its class and its place there."""
-        counts, classes, places = np.zeros(len(tokens), np.int64), groups, np.zeros(len(tokens), np.int64)
+        counts, classes, places = np.zeros(len(tokens), np.int64), groups.copy(), np.zeros(len(tokens), np.int64)
+        # Sorted tokens are found several times faster, as their places in the tables follow each other.
+        order = np.argsort(tokens)
+        tokens = tokens[order]
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-            counts = np.where(self.words[at] == tokens, self.counts[at], 0)
+            own = np.flatnonzero(self.words[at] == tokens)
+            counts[order[own]] = self.counts[at[own]]
         if len(self.placed):
             at = np.minimum(np.searchsorted(self.placed, tokens), len(self.placed) - 1)
-            own = self.placed[at] == tokens
-            counts = np.where(own, self.placed_counts[at], counts)
-            classes, places = np.where(own, self.classes[at], groups), np.where(own, self.places[at], 0)
+            own = np.flatnonzero(self.placed[at] == tokens)
+            rows, at = order[own], at[own]
+            counts[rows], classes[rows], places[rows] = self.placed_counts[at], self.classes[at], self.places[at]
         return counts, classes, places
 
     @staticmethod
@@ -146,7 +149,9 @@ class Model:
 
     def context(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         """What places are scored by: the vectors of both classes before, added up, and 1."""
-        return np.column_stack([self.before[0, one] + self.before[1, two], np.ones(len(one), np.float32)])
+        found = np.ones((len(one), DEPTH + 1), np.float32)
+        np.add(self.before[0].take(one, axis=0), self.before[1].take(two, axis=0), out=found[:, :DEPTH])
+        return found
 
     def trained_within(self, one: np.ndarray, two: np.ndarray, classes: np.ndarray, places: np.ndarray, squares: np.ndarray) -> None:
         """Noise-contrastive steps for the places of each group, on this task's own copy.
@@ -157,13 +162,19 @@ class Model:
         for group, rows in self.by_group(classes):
             noise, own = NOISE * self.chances[group], self.within[group]
             expected = np.log(np.maximum(noise, 1e-30))
+            context = self.context(one[rows], two[rows])
             for at in range(0, len(rows), GROUP_STEP):
-                part = rows[at:at + GROUP_STEP]
-                h, row = self.context(one[part], two[part]), np.arange(len(part))
+                h, place = context[at:at + GROUP_STEP], places[rows[at:at + GROUP_STEP]]
+                row, weights = np.arange(len(h)), -own
+                weights[:, DEPTH] += expected
+                # One array holds all steps: exp(-score), then 1 / chance of being real, then the error.
+                error = h @ weights.T
                 with np.errstate(over="ignore"):
-                    real = 1 / (1 + np.exp(expected - h @ own.T))
-                error = -real * noise
-                error[row, places[part]] += 1 - real[row, places[part]]
+                    np.exp(error, out=error)
+                error += 1
+                real = 1 / error[row, place]
+                np.divide(-noise, error, out=error)
+                error[row, place] += 1 - real
                 # Few words of a group move its places little.
                 gradient = error.T @ h / GROUP_STEP
                 squares[group] += gradient ** 2
@@ -173,11 +184,14 @@ class Model:
         """log10 of each place's probability in its group; 0 for words that are a class."""
         found = np.zeros(len(classes))
         for group, rows in self.by_group(classes):
-            for at in range(0, len(rows), STEP):
-                part = rows[at:at + STEP]
+            context = self.context(one[rows], two[rows])
+            for at in range(0, len(rows), GROUP_STEP):
+                part = rows[at:at + GROUP_STEP]
                 # Scores stay near the log shares of places, far below what an exponential can hold.
-                scores = np.minimum(self.context(one[part], two[part]) @ self.within[group].T, 80)
-                found[part] = scores[np.arange(len(part)), places[part]] - np.log(np.exp(scores).sum(axis=1))
+                scores = context[at:at + GROUP_STEP] @ self.within[group].T
+                np.minimum(scores, 80, out=scores)
+                own = scores[np.arange(len(part)), places[part]]
+                found[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found / np.log(10)
 
     def contexts(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,23 +206,29 @@ class Model:
 
     def trained(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, memory: dict, rng: np.random.Generator) -> None:
         """One step of noise-contrastive estimation on this task's own copy of the parameters."""
-        chance = (self.class_tokens + 1.0) / (self.class_tokens + 1.0).sum()
         if "sums" not in memory:
+            chance = (self.class_tokens + 1.0) / (self.class_tokens + 1.0).sum()
             memory["sums"] = np.cumsum(chance)
             memory["expected"] = np.log(NOISE * chance).astype(np.float32)
             memory["squares"] = [np.full(x.shape, 1e-3, np.float32) for x in (self.before, self.after, self.bias)]
-        expected = memory["expected"]
-        noise = np.minimum(np.searchsorted(memory["sums"], rng.random(NOISE)), len(chance) - 1)
-        h = self.before[0, one] + self.before[1, two]
-        sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-        up = 1 - sigmoid(np.einsum("ij,ij->i", h, self.after[target]) + self.bias[target] - expected[target])
-        down = -sigmoid(h @ self.after[noise].T + self.bias[noise] - expected[noise])
-        back = up[:, None] * self.after[target] + down @ self.after[noise]
-        add = lambda index, values, size: np.column_stack([np.bincount(index, v, size) for v in values.T])
-        k = len(self.bias)
-        after, bias = add(target, up[:, None] * h, k), np.bincount(target, up, k)
-        np.add.at(after, noise, down.T @ h)
-        np.add.at(bias, noise, down.sum(axis=0))
+        k, level = len(self.bias), self.bias - memory["expected"]
+        noise = np.minimum(np.searchsorted(memory["sums"], rng.random(NOISE)), k - 1)
+        h = self.before[0].take(one, axis=0) + self.before[1].take(two, axis=0)
+        own, drawn = self.after.take(target, axis=0), self.after[noise]
+
+        def sigmoid(x: np.ndarray) -> np.ndarray:
+            np.exp(-np.clip(x, -30, 30, out=x), out=x)
+            x += 1
+            return np.reciprocal(x, out=x)
+
+        up = 1 - sigmoid(np.einsum("ij,ij->i", h, own) + level[target])
+        down = -sigmoid(h @ drawn.T + level[noise])
+        back = up[:, None] * own + down @ drawn
+        # Sums of rows by index, column by column.
+        add = lambda index, values, size: np.stack([np.bincount(index, v, size) for v in np.ascontiguousarray(values.T, np.float64)], axis=1)
+        both = np.concatenate([target, noise])
+        after = add(both, np.concatenate([up[:, None] * h, down.T @ h]), k)
+        bias = np.bincount(both, np.concatenate([up, down.sum(axis=0)]), k)
         before = np.stack([add(one, back, k + 1), add(two, back, k + 1)])
         for value, gradient, square in zip((self.before, self.after, self.bias), (before, after, bias), memory["squares"], strict=True):
             gradient = (gradient / len(target)).astype(np.float32)
