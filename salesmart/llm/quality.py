@@ -22,6 +22,8 @@ from salesmart.llm.words import SPACED, Alphabet, hash_words, text_blocks
 
 #: Share of a class's covariance that comes from its diagonal.
 SHRINKAGE = 0.05
+#: Bytes of text whose statistics are taken together; temporary arrays take about 100 times as much.
+BLOCK_BYTES = 1 << 18
 #: Documents with at least this score are taken as good.
 ACCEPTED = 0.7
 
@@ -114,7 +116,7 @@ def _with_values(docs: DataFrame, keep: list[str], name: str, kind: str, values:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_blocks(batch.column("text")):
+            for first, end, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 rows = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), values(text_features(data, offsets))], [*keep, name])
 

@@ -35,9 +35,9 @@ _SIGN = np.isin(np.arange(256), [*range(33, 127)]) & ~_ALNUM & (np.arange(256) !
 #: Pieces of one word: a single space, the first character, before a visible one.
 _WORD = "(?s)^ [!-~À-ɿ][^ ]*$"
 #: Bytes of text that are encoded together: repeated pieces are looked up once.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Pieces whose ids each worker remembers, and their greatest length.
-CACHED_PIECES, CACHED_LENGTH = 400_000, 40
+CACHED_PIECES, CACHED_LENGTH = 100_000, 40
 
 
 def _strings(texts: pa.Array) -> list[str]:
