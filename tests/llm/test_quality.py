@@ -1,6 +1,7 @@
 """The quality model on texts made up for the test."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from salesmart.llm import quality
@@ -36,3 +37,15 @@ def test_without_labels_every_score_is_one_half(spark):
 def test_long_and_empty_texts_have_finite_statistics():
     for raw in (b"", b" ", b"\n\n", b"a" * 3_000_000, b"ab " * 700_000):
         assert np.isfinite(quality.text_features(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))).all()
+
+
+def test_statistics_of_a_block_take_little_memory():
+    text = b"Some words of a text, 12 of them in each line.\n" * 40
+    n = quality.BLOCK_BYTES // len(text)
+    data, offsets = np.frombuffer(text * n, np.uint8), np.arange(n + 1) * len(text)
+    quality.text_features(data[:len(text)], offsets[:2])  # Tables that are made once don't count.
+    tracemalloc.start()
+    quality.text_features(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
