@@ -17,10 +17,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Names ending in .csv in any letter case.
 CSV_NAME_GLOB = "*.[cC][sS][vV]"
+# The same and the compressed files of a landed lake.
+LAKE_NAME_GLOB = "*.{[cC][sS][vV],csv.gz}"
 
 # Writer settings under which text survives a write and read-back: keep
 # surrounding spaces, escape quotes by doubling, write empty text like null.
+# Sales lines repeat the same names, so compressed they take a fraction of the disk.
 _CSV_WRITE_OPTIONS = {
+    "compression": "gzip",
     "header": "true",
     "escape": '"',
     "emptyValue": "",
@@ -71,6 +75,7 @@ def read_csv_tree(
     null_tokens: Iterable[str] = (),
     with_source_file: bool = True,
     recursive: bool = True,
+    landed: bool = False,
 ) -> DataFrame:
     """Read CSV files at any depth under ``root`` with a declared schema.
 
@@ -85,6 +90,7 @@ def read_csv_tree(
     * ``null_tokens`` lists extra texts (such as ``NA``) read as null in every
       column; an empty field is always null.
     * Without ``recursive`` only files directly inside ``root`` are read.
+    * With ``landed`` the compressed files of :func:`write_by_period` are read too.
     * ``source_file`` is the file's path relative to ``root``.
     """
     tokens = list(null_tokens)
@@ -96,7 +102,7 @@ def read_csv_tree(
         .option("header", str(header).lower())
         .option("enforceSchema", "false" if header else "true")
         .option("recursiveFileLookup", str(recursive).lower())
-        .option("pathGlobFilter", case_insensitive_glob(prefix) if prefix else CSV_NAME_GLOB)
+        .option("pathGlobFilter", case_insensitive_glob(prefix) if prefix else LAKE_NAME_GLOB if landed else CSV_NAME_GLOB)
     )
     df = reader.csv(root)
     path = F.col("_metadata.file_path")
@@ -136,7 +142,7 @@ def relative_path(file_path, root: str):
 
 
 def write_by_period(df: DataFrame, root: str, period_column: str = "period") -> None:
-    """Write CSV with a header into one folder per period, replacing only those periods.
+    """Write compressed CSV with a header into one folder per period, replacing only those periods.
 
     Rows are rebalanced on the period first, so each month lands in few files
     while adaptive execution still splits a month that is much larger than the

@@ -72,6 +72,18 @@ def test_write_by_period_round_trip_keeps_text(spark, scratch):
         ("201912", 1.5), ("202001", 9.0)]
 
 
+def test_landed_months_take_little_disk_and_load_beside_plain_files(spark, scratch):
+    lines = spark.range(5000).selectExpr("2019 AS year", "'Jan' AS month_name", "CAST(id % 90 AS double) AS sales", "10L AS region_id", "id % 7 AS product_id", "'201901' AS period")
+    write_by_period(lines, f"{scratch}/market")
+    folder = f"{scratch}/market/period=201901"
+    assert sum(os.path.getsize(f"{folder}/{n}") for n in os.listdir(folder)) < 5000 * len("2019,Jan,1.0,10,1\n") / 4
+    put(folder, "late.CSV", HEADER + "2019,Jan,1000000,10,3\n")
+    month = jobs._read_period_folder(spark, f"{scratch}/market", MARKET_EXPORT_SCHEMA, "201901")
+    want = lines.agg(F.sum("sales")).first()[0] + 1000000
+    assert month.agg(F.count("*"), F.sum("sales")).first() == (5001, want)
+    assert read_lake(spark, f"{scratch}/market", MARKET_EXPORT_SCHEMA).agg(F.sum("sales")).first()[0] == want
+
+
 def fact_rows(spark, rows):
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
